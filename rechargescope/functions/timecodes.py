@@ -69,3 +69,23 @@ def wall_clock(ts: Column) -> Column:
     makes the column usable for watermarks.
     """
     return ts.cast("timestamp")
+
+
+def minute_code_to_ntz(code: Column) -> Column:
+    """Zone-free timestamp of a valid 12-digit minute code, for calendar-minute arithmetic."""
+    return F.when(
+        all_digits(code, MINUTE_CODE_LENGTH),
+        F.try_make_timestamp_ntz(
+            F.substring(code, 1, 4).cast("int"),
+            F.substring(code, 5, 2).cast("int"),
+            F.substring(code, 7, 2).cast("int"),
+            F.substring(code, 9, 2).cast("int"),
+            F.substring(code, 11, 2).cast("int"),
+            F.lit(0),
+        ),
+    )
+
+
+def ntz_minute_code(ts: Column) -> Column:
+    """``yyyyMMddHHmm`` label of a zone-free timestamp (independent of the session zone)."""
+    return F.date_format(ts, "yyyyMMddHHmm")

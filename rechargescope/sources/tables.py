@@ -47,11 +47,10 @@ class TableFolder:
         return self.table("stream_offset").select("topic", "groupid", "partitions", "offset")
 
     def counter_dump(self) -> DataFrame:
-        dump = self.table("counter_dump")
-        return dump.select("key", "field", "value", "ttl_s", wall_clock(dump["dumped_at"]).alias("dumped_at"))
+        return self.table("counter_dump").select("key", "field", "value", "ttl_s", "dumped_at")
 
     def report_requests(self) -> DataFrame:
-        req = self.table("report_requests")
-        return req.select(
-            "req_id", wall_clock(req["requested_at"]).alias("requested_at"), "path", "md", "day", "k", "client_addr"
+        """Dashboard requests; ``requested_at`` stays zone-free server wall-clock time."""
+        return self.table("report_requests").select(
+            "req_id", "requested_at", "path", "md", "day", "k", "client_addr"
         )
