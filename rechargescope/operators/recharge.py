@@ -115,6 +115,16 @@ def filter_recharge(parsed: DataFrame) -> DataFrame:
     return parsed.where(is_recharge(F.col("serviceName")))
 
 
+def facts_of(outcomes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Fact rows among classified rows, without deduplication (safe on streams)."""
+    return outcomes.where(F.col("outcome") == F.lit("fact")).select(*FACT_COLUMNS, *keep)
+
+
+def rejects_of(outcomes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rejected rows among classified rows (which must carry ``value``), without deduplication."""
+    return outcomes.where(F.col("outcome") == F.lit("rejected")).select(*MESSAGE_KEY, "value", "reason", *keep)
+
+
 def recharge_facts(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed fact per distinct valid recharge message.
 
@@ -122,13 +132,9 @@ def recharge_facts(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     fact.  ``keep`` carries extra message columns (``kafka_ts``, ``bussinessRst``,
     ``value``) for reports that need them.
     """
-    outcomes = message_outcomes(messages, keep)
-    facts = outcomes.where(F.col("outcome") == F.lit("fact")).select(*FACT_COLUMNS, *keep)
-    return distinct_messages(facts)
+    return distinct_messages(facts_of(message_outcomes(messages, keep), keep))
 
 
 def rejected_records(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per distinct rejected message with its raw value and first failing reason."""
-    outcomes = message_outcomes(messages, ["value", *keep])
-    rejects = outcomes.where(F.col("outcome") == F.lit("rejected")).select(*MESSAGE_KEY, "value", "reason", *keep)
-    return distinct_messages(rejects)
+    return distinct_messages(rejects_of(message_outcomes(messages, ["value", *keep]), keep))

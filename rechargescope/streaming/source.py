@@ -1,0 +1,22 @@
+"""Streaming message input shared by the streaming jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from rechargescope.schema import MESSAGE_KEY
+
+# How long copies of a redelivered message are remembered, in arrival time.
+# Copies carry the same arrival time, so the horizon only has to cover how far
+# one partition may trail the others in the stream.
+DEFAULT_COPY_HORIZON = "1 hour"
+
+
+def drop_copies(messages: DataFrame, horizon: str = DEFAULT_COPY_HORIZON) -> DataFrame:
+    """Drop repeated deliveries of a message position from a message stream.
+
+    State holds the positions seen within ``horizon`` of the latest arrival
+    time, so it stays bounded however long the stream runs.  A broker source
+    that already delivers each offset once may skip this step.
+    """
+    return messages.withWatermark("kafka_ts", horizon).dropDuplicatesWithinWatermark(MESSAGE_KEY)
