@@ -39,19 +39,19 @@ def restart_positions(messages: DataFrame, offsets: DataFrame, group: str = DEFA
 def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Per group and partition: distinct logged offsets at or above where the group resumes.
 
-    The output is every saved group against every logged partition; both lists
-    are bounded by the number of groups and partitions, not by traffic.  The
-    log side is reduced to distinct offsets (copies removed) and joined to the
-    small start table on (topic, partition) with a range condition.
+    The output is every saved group against every logged partition: each
+    partition row is expanded by the set of group names (a scalar subquery
+    bounded by the number of consumer groups).  The log side is reduced to
+    distinct offsets (copies removed) and joined to the small start table on
+    (topic, partition) with a range condition.
     """
-    groups = offsets.select("groupid").distinct()
-    ranges = partition_ranges(messages)
+    group_names = offsets.select(F.array_sort(F.collect_set("groupid"))).scalar()
+    ranges = partition_ranges(messages).withColumn("groupid", F.explode(group_names))
     saved = offsets.select(
         "groupid", "topic", F.col("partitions").alias("kafka_partition"), F.col("offset").alias("saved")
     )
     starts = (
-        groups.crossJoin(ranges)
-        .join(saved, ["groupid", "topic", "kafka_partition"], "left")
+        ranges.join(saved, ["groupid", "topic", "kafka_partition"], "left")
         .select("groupid", "topic", "kafka_partition", _start("saved", "earliest").alias("start"))
     )
     distinct_offsets = messages.select("topic", "kafka_partition", "kafka_offset").distinct()

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rechargescope.operators import analytics, counters, positions, quality, reports
+from rechargescope.operators import analytics, counters, forecast, positions, quality, reports
 from rechargescope.operators.recharge import recharge_facts, rejected_records
 from rechargescope.operators.rollup import recharge_rollup
 from rechargescope.schema import DEFAULT_TOPICS
@@ -179,3 +179,8 @@ def top_provinces_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def latency_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.latency_outliers(recharge_facts(TableFolder(spark, folder).notify_log()))
+
+
+def hourly_volume_forecast(spark: SparkSession, folder: str, train_until: str | None = None) -> DataFrame:
+    """Next-day hourly orders per province from the weekly and daily pattern of the log."""
+    return forecast.hourly_volume_forecast(_rollup(TableFolder(spark, folder)), train_until)
