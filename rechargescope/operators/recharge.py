@@ -75,7 +75,7 @@ def classify(parsed: DataFrame) -> DataFrame:
     is_fact = F.col("outcome") == F.lit("fact")
     fact_success = is_fact & success
 
-    return (
+    classified = (
         typed.withColumn("reason", reason)
         .withColumn("outcome", outcome)
         .withColumn("request_id", F.when(is_fact, request_id))
@@ -93,6 +93,19 @@ def classify(parsed: DataFrame) -> DataFrame:
         )
         .drop("_request_ts", "_request_minute_ts", "_notify_ts", "_fee")
     )
+    return classified
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Pin computed columns so later filters on them cannot be pushed below.
+
+    Catalyst pushes a filter on a derived column (such as ``outcome``) down
+    through the projections that compute it, inlining the whole expression:
+    the JSON would then be parsed once inside the filter and again for the
+    output.  A one-element ``inline`` is a generator, which filters on its
+    output cannot cross, so each row is parsed and classified exactly once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def message_outcomes(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -107,7 +120,7 @@ def message_outcomes(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     for c in wanted:
         if c not in seen:
             seen.append(c)
-    return classified.select(*seen)
+    return evaluate_once(classified.select(*seen))
 
 
 def filter_recharge(parsed: DataFrame) -> DataFrame:
@@ -125,14 +138,22 @@ def rejects_of(outcomes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return outcomes.where(F.col("outcome") == F.lit("rejected")).select(*MESSAGE_KEY, "value", "reason", *keep)
 
 
-def recharge_facts(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+ROLLUP_INPUT = [*MESSAGE_KEY, "minute", "province_code", "is_success", "fee", "duration_ms"]
+
+
+def recharge_facts(messages: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
     """One typed fact per distinct valid recharge message.
 
     Copies of a message count once; the same value at another offset is another
     fact.  ``keep`` carries extra message columns (``kafka_ts``, ``bussinessRst``,
-    ``value``) for reports that need them.
+    ``value``) for reports that need them; ``columns`` narrows the fact columns
+    (it must include the message position) so the dedupe shuffle carries only
+    what the caller reads.
     """
-    return distinct_messages(facts_of(message_outcomes(messages, keep), keep))
+    facts = facts_of(message_outcomes(messages, keep), keep)
+    if columns is not None:
+        facts = facts.select(*columns, *[k for k in keep if k not in columns])
+    return distinct_messages(facts)
 
 
 def rejected_records(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rechargescope.functions.formatting import MONEY_TYPE
+from rechargescope.operators.recharge import ROLLUP_INPUT, recharge_facts
 from rechargescope.schema import ROLLUP_COLUMNS
 
 
@@ -56,6 +57,11 @@ def recharge_rollup(facts: DataFrame) -> DataFrame:
     )
 
 
+def rollup_messages(messages: DataFrame) -> DataFrame:
+    """The rollup straight from raw messages, deduplicating only the columns it sums."""
+    return recharge_rollup(recharge_facts(messages, columns=ROLLUP_INPUT))
+
+
 def regroup(rollup: DataFrame, keys: Sequence[str], measures: Sequence[str] = ("total", "succ", "money", "timer")) -> DataFrame:
     """Sum the rollup to a coarser grain; ``keys`` must be rollup columns."""
     missing = [k for k in keys if k not in ROLLUP_COLUMNS]

@@ -16,7 +16,7 @@ from rechargescope.operators.parse import parse_log as parse_log_op
 from rechargescope.operators.recharge import filter_recharge as filter_recharge_op
 from rechargescope.operators.recharge import recharge_facts as recharge_facts_op
 from rechargescope.operators.recharge import rejected_records as rejected_records_op
-from rechargescope.operators.rollup import recharge_rollup as recharge_rollup_op
+from rechargescope.operators.rollup import rollup_messages
 from rechargescope.session import broadcast_if_small
 from rechargescope.sources.tables import TableFolder
 
@@ -26,7 +26,7 @@ def facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return recharge_rollup_op(facts(spark, folder))
+    return rollup_messages(TableFolder(spark, folder).notify_log())
 
 
 def parse_log(spark: SparkSession, folder: str) -> DataFrame:

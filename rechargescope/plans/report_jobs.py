@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rechargescope.operators import analytics, counters, forecast, positions, quality, reports
 from rechargescope.operators.recharge import recharge_facts, rejected_records
-from rechargescope.operators.rollup import recharge_rollup
-from rechargescope.schema import DEFAULT_TOPICS
+from rechargescope.operators.rollup import rollup_messages
+from rechargescope.schema import DEFAULT_TOPICS, MESSAGE_KEY
 from rechargescope.session import broadcast_if_small
 from rechargescope.sources.messages import retained_messages
 from rechargescope.sources.tables import TableFolder
 
 
 def _rollup(tables: TableFolder) -> DataFrame:
-    return recharge_rollup(recharge_facts(tables.notify_log()))
+    return rollup_messages(tables.notify_log())
 
 
 def _names(tables: TableFolder) -> DataFrame:
@@ -80,7 +80,8 @@ def counter_lookup(spark: SparkSession, folder: str, key: str | None = None, fie
 
 
 def live_counters(spark: SparkSession, folder: str, as_of: dt.datetime = counters.DEFAULT_AS_OF) -> DataFrame:
-    facts = recharge_facts(TableFolder(spark, folder).notify_log(), keep=["kafka_ts"])
+    columns = [*MESSAGE_KEY, "day", "hour", "minute", "province_code", "is_success", "fee", "duration_ms"]
+    facts = recharge_facts(TableFolder(spark, folder).notify_log(), keep=["kafka_ts"], columns=columns)
     return counters.live_counters(facts, as_of)
 
 
@@ -125,12 +126,14 @@ def input_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_requests(spark: SparkSession, folder: str) -> DataFrame:
-    facts = recharge_facts(TableFolder(spark, folder).notify_log(), keep=["kafka_ts", "value"])
+    facts = recharge_facts(
+        TableFolder(spark, folder).notify_log(), keep=["kafka_ts", "value"], columns=[*MESSAGE_KEY, "request_id"]
+    )
     return quality.duplicate_requests(facts)
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    facts = recharge_facts(TableFolder(spark, folder).notify_log(), keep=["kafka_ts"])
+    facts = recharge_facts(TableFolder(spark, folder).notify_log(), keep=["kafka_ts"], columns=[*MESSAGE_KEY, "day", "minute"])
     return quality.late_arrivals(facts)
 
 
@@ -139,7 +142,9 @@ def arrival_throughput(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def failure_code_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    facts = recharge_facts(TableFolder(spark, folder).notify_log(), keep=["bussinessRst"])
+    facts = recharge_facts(
+        TableFolder(spark, folder).notify_log(), keep=["bussinessRst"], columns=[*MESSAGE_KEY, "day", "is_success"]
+    )
     return quality.failure_code_breakdown(facts)
 
 
@@ -147,17 +152,20 @@ def failure_code_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latency_quantiles_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    facts = recharge_facts(TableFolder(spark, folder).notify_log())
+    columns = [*MESSAGE_KEY, "hour", "is_success", "duration_ms"]
+    facts = recharge_facts(TableFolder(spark, folder).notify_log(), columns=columns)
     return analytics.latency_quantiles(facts, ["hour"], {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
 def province_latency_quantiles_daily(spark: SparkSession, folder: str) -> DataFrame:
-    facts = recharge_facts(TableFolder(spark, folder).notify_log())
+    columns = [*MESSAGE_KEY, "day", "province_code", "is_success", "duration_ms"]
+    facts = recharge_facts(TableFolder(spark, folder).notify_log(), columns=columns)
     return analytics.latency_quantiles(facts, ["day", "province_code"], {"p50": 0.5, "p95": 0.95})
 
 
 def distinct_requests_daily_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.distinct_requests_daily(recharge_facts(TableFolder(spark, folder).notify_log()))
+    columns = [*MESSAGE_KEY, "day", "request_id"]
+    return analytics.distinct_requests_daily(recharge_facts(TableFolder(spark, folder).notify_log(), columns=columns))
 
 
 def failure_rate_alerts(spark: SparkSession, folder: str, min_orders: int = 20, threshold: float = 0.5) -> DataFrame:
