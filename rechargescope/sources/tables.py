@@ -24,9 +24,13 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     row groups (or non-splittable files) would be parsed by a few tasks while
     the other cores idle.  Only then are rows hashed on the message position
     into one task per core; copies of a message then share a task, so the
-    later copy removal needs no second shuffle.  A large table already has
-    many more splits than cores and is left alone, so no shuffle is added at
-    scale.
+    later copy removal needs no second shuffle.  Fewer splits than cores
+    means at most about cores x ``spark.sql.files.maxPartitionBytes`` of
+    Parquet input, which bounds what even a heavily copied message can put on
+    one task.  (A round-robin spread would sort the raw rows first to stay
+    deterministic on retries, which costs more than it saves.)  A large table
+    already has many more splits than cores and is left alone, so no shuffle
+    is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
