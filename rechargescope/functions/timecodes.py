@@ -56,11 +56,6 @@ def millis_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MILLISECOND", start, end)
 
 
-def minute_code(ts: Column) -> Column:
-    """``yyyyMMddHHmm`` label of a timestamp in the session time zone."""
-    return F.date_format(ts, "yyyyMMddHHmm")
-
-
 def wall_clock(ts: Column) -> Column:
     """A log timestamp as an instant in the UTC session the library works in.
 

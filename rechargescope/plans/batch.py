@@ -110,3 +110,22 @@ def daily_province_overview(spark: SparkSession, folder: str) -> DataFrame:
         "success_rate",
         "avg_success_duration_ms",
     )
+
+
+def hourly_province_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour and province: measures, ratios and the display name (drill-down of the daily one)."""
+    tables = TableFolder(spark, folder)
+    overview = agg.province_overview(rollup(spark, folder), "hour")
+    names = broadcast_if_small(tables.province_names())
+    return overview.join(names, "province_code", "left").select(
+        "hour",
+        "province_code",
+        "name",
+        "total",
+        "succ",
+        "fail",
+        "money",
+        "timer",
+        "success_rate",
+        "avg_success_duration_ms",
+    )

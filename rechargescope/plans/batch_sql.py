@@ -179,3 +179,14 @@ FROM facts
 REJECTED_RECORDS_SQL = FACTS_CTE + """
 SELECT topic, kafka_partition, kafka_offset, value, reason FROM outcomes WHERE outcome = 'rejected'
 """
+
+HOURLY_PROVINCE_OVERVIEW_SQL = FACTS_CTE + """
+SELECT r.hour, r.province_code, p.name, r.total, r.succ, r.total - r.succ AS fail, r.money, r.timer,
+       r.succ / r.total AS success_rate,
+       CASE WHEN r.succ = 0 THEN NULL ELSE r.timer / r.succ END AS avg_success_duration_ms
+FROM (
+    SELECT hour, province_code, sum(total)::BIGINT AS total, sum(succ)::BIGINT AS succ,
+           sum(money)::DECIMAL(28, 2) AS money, sum(timer)::BIGINT AS timer
+    FROM rollup GROUP BY hour, province_code
+) r LEFT JOIN province_names p ON p.province_code = r.province_code
+"""

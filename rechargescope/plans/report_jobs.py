@@ -71,7 +71,8 @@ def counter_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The dumped counter store after adding the log's increments."""
     tables = TableFolder(spark, folder)
     increments = counters.counter_rows(_rollup(tables))
-    return counters.merge_counters(tables.counter_dump(), increments)
+    store = counters.merge_counter_store(tables.counter_dump(), increments)
+    return store.select("key", "field", "value")
 
 
 def counter_lookup(spark: SparkSession, folder: str, key: str | None = None, field: str | None = None,

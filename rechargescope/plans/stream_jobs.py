@@ -11,9 +11,7 @@ DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rechargescope.operators.counters import counter_rows
 from rechargescope.operators.positions import processed_positions
 from rechargescope.operators.recharge import facts_of, message_outcomes, rejects_of
 from rechargescope.operators.parse import distinct_messages

@@ -183,3 +183,40 @@ def test_parse_keeps_text_and_numbers(spark):
     assert parsed[100]["chargefee"] == "3000" and parsed[100]["is_object"] is True
     assert parsed[101]["serviceName"] == " x " and parsed[101]["provinceCode"] == " 100"
     assert parsed[102]["is_object"] is False and parsed[102]["serviceName"] is None
+
+
+def test_counter_merge_adds_and_refreshes_expiry(spark, golden_rollup):
+    # A made-up counter dump: one existing counter, one money value with float noise, one foreign key.
+    dump = spark.createDataFrame(
+        [("A-20170412", "total", "10", 100), ("A-20170412", "money", "0.1000000001", 100),
+         ("sess:abc", "user", "not a number", None), ("C-201001010000", "succ", "4", 50)],
+        "key string, field string, value string, ttl_s long",
+    )
+    store = {(r["key"], r["field"]): (r["value"], r["ttl_s"]) for r in
+             counters.merge_counter_store(dump, counters.counter_rows(golden_rollup)).collect()}
+    assert store[("A-20170412", "total")] == ("17", counters.KEY_TTL_SECONDS)
+    assert store[("A-20170412", "money")] == ("7500.60", counters.KEY_TTL_SECONDS)
+    assert store[("sess:abc", "user")] == ("not a number", None)
+    assert store[("C-201001010000", "succ")] == ("4", 50)
+    assert store[("B-2017041204", "total")] == ("1", counters.KEY_TTL_SECONDS)
+
+
+def test_request_routing(spark):
+    import datetime as dt
+
+    rows = [
+        (1, "getProvInfo", "20170412", None), (2, "getProvInfo", "2017-04-12", None), (3, "getProvInfo", None, None),
+        (4, "getPerMinuteInfo", None, "20170230"), (5, "getPerMinuteInfo", None, "20170228"),
+        (6, "getprovinfo", "20170412", None), (7, "getPerMinuteInfo ", None, "20170412"), (8, "", None, None),
+        (9, None, "20170412", "20170412"),
+    ]
+    requests = spark.createDataFrame(
+        [(i, dt.datetime(2017, 4, 12), "/rept.do", md, day, k, "10.0.0.1") for i, md, day, k in rows],
+        "req_id long, requested_at timestamp_ntz, path string, md string, day string, k string, client_addr string",
+    )
+    got = {r["req_id"]: (r["handler"], r["reason"]) for r in reports.route_requests(requests).collect()}
+    assert got == {
+        1: ("province_map", None), 2: (None, "bad_param"), 3: (None, "bad_param"), 4: (None, "bad_param"),
+        5: ("minute_chart", None), 6: (None, "unknown_method"), 7: (None, "unknown_method"),
+        8: (None, "unknown_method"), 9: (None, "unknown_method"),
+    }

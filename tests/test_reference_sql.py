@@ -26,6 +26,7 @@ CASES = [
     (batch.province_failures, batch_sql.PROVINCE_FAILURES_SQL),
     (batch.province_failures_hourly, batch_sql.PROVINCE_FAILURES_HOURLY_SQL),
     (batch.daily_province_overview, batch_sql.DAILY_PROVINCE_OVERVIEW_SQL),
+    (batch.hourly_province_overview, batch_sql.HOURLY_PROVINCE_OVERVIEW_SQL),
     (report_jobs.failure_rate_alerts, report_sql.FAILURE_RATE_ALERTS_SQL),
     (report_jobs.daily_kpi_trend, report_sql.DAILY_KPI_TREND_SQL),
     (report_jobs.peak_minute_daily, report_sql.PEAK_MINUTE_DAILY_SQL),

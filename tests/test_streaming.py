@@ -150,3 +150,19 @@ def test_any_province_refreshes_the_shared_province_key(spark):
     got = live(spark, [(0, 0), (2, 47)], 60)
     assert got[("P-20170412", "100")] == "1"
     assert got[("P-20170412", "200")] == "0"
+
+
+def test_backfill_rerun_replaces_and_quarantines(spark, scratch):
+    from rechargescope.operators.recharge import rejected_records
+    from rechargescope.plans.stream_jobs import backfill, stored_backfill
+
+    bad = messages(spark, ["[1]", GOLDEN_LINES[0].replace('"chargefee":"1000"', '"chargefee":"abc"')], first_offset=500)
+    log = golden_messages(spark).unionByName(bad)
+    root = f"{scratch}/backfill"
+    positions = backfill(log, root)
+    backfill(log, root)
+    expected = recharge_rollup(recharge_facts(log))
+    assert normalized(stored_backfill(spark, root).collect()) == normalized(expected.collect())
+    quarantine = spark.read.parquet(f"{root}/quarantine")
+    assert normalized(quarantine.collect()) == normalized(rejected_records(log).select(*quarantine.columns).collect())
+    assert {(r["partitions"], r["offset"]) for r in positions.collect()} == {(0, 502)}
