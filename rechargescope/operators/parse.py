@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from rechargescope.schema import LOG_FIELDS, MESSAGE_KEY, PARSE_SCHEMA
 
-# Strict JSON: no single quotes, no raw control characters inside strings.
-# A value that is not one JSON object lands in _corrupt_record; a blank value
-# parses to a null struct, so both are checked.
+# Strict JSON: no single quotes, no raw control characters inside strings, no
+# NaN or Infinity.  A value that is not one JSON object lands in
+# _corrupt_record; a blank value parses to a null struct, so both are checked.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
     "allowSingleQuotes": "false",
     "allowUnquotedControlChars": "false",
+    "allowNonNumericNumbers": "false",
 }
 
+# The reader stops after the first complete value, so text after the closing
+# brace is checked separately: only JSON whitespace may follow it.
+ENDS_AS_OBJECT = r"\}[ \t\n\r]*\z"
+
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message position: copies of a delivery share (topic, partition, offset).
@@ -45,7 +50,9 @@ def parse_fields(messages: DataFrame) -> DataFrame:
     """
     parsed = F.from_json(F.col("value"), PARSE_SCHEMA, JSON_OPTIONS)
     with_json = messages.withColumn("_json", parsed)
-    is_object = F.col("_json").isNotNull() & F.col("_json._corrupt_record").isNull()
+    is_object = (
+        F.col("_json").isNotNull() & F.col("_json._corrupt_record").isNull() & F.col("value").rlike(ENDS_AS_OBJECT)
+    )
     return with_json.select(
         *[F.col(c) for c in messages.columns],
         F.coalesce(is_object, F.lit(False)).alias("is_object"),

@@ -220,3 +220,10 @@ def test_request_routing(spark):
         5: ("minute_chart", None), 6: (None, "unknown_method"), 7: (None, "unknown_method"),
         8: (None, "unknown_method"), 9: (None, "unknown_method"),
     }
+
+
+def test_strict_json_objects(spark):
+    # Made-up values: trailing text, NaN, a second object, and a valid object with surrounding whitespace.
+    values = ['{"serviceName":"a"} trailing', '{"chargefee":NaN}', '{"a":1}{"b":2}x', ' {"serviceName":"a"} \n']
+    parsed = {r["kafka_offset"]: r["is_object"] for r in parse_log(messages(spark, values)).collect()}
+    assert parsed == {100: False, 101: False, 102: False, 103: True}
