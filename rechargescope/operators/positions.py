@@ -45,8 +45,9 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     distinct offsets (copies removed) and joined to the small start table on
     (topic, partition) with a range condition.
     """
+    distinct_offsets = messages.select("topic", "kafka_partition", "kafka_offset").distinct()
     group_names = offsets.select(F.array_sort(F.collect_set("groupid"))).scalar()
-    ranges = partition_ranges(messages).withColumn("groupid", F.explode(group_names))
+    ranges = partition_ranges(distinct_offsets).withColumn("groupid", F.explode(group_names))
     saved = offsets.select(
         "groupid", "topic", F.col("partitions").alias("kafka_partition"), F.col("offset").alias("saved")
     )
@@ -54,7 +55,6 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
         ranges.join(saved, ["groupid", "topic", "kafka_partition"], "left")
         .select("groupid", "topic", "kafka_partition", _start("saved", "earliest").alias("start"))
     )
-    distinct_offsets = messages.select("topic", "kafka_partition", "kafka_offset").distinct()
     pending = (
         distinct_offsets.join(starts, ["topic", "kafka_partition"])
         .where(F.col("kafka_offset") >= F.col("start"))
