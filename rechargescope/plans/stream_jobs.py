@@ -2,10 +2,10 @@
 
 The log table stands for the retained messages of the topics and is read as a
 file stream (``sources.messages.read_archive_stream``); a deployment points
-the same jobs at ``sources.messages.read_topic``.  Each job runs to the end of
-the available input, writes its stores below a fresh folder under the
-session's ``spark.checkpoint.dir`` and returns the stored result as a batch
-DataFrame.
+the same jobs at ``sources.messages.read_topic``.  Each job runs on its
+2-second trigger until the available input is processed, stops, writes its
+stores below a fresh folder under the session's ``spark.checkpoint.dir`` and
+returns the stored result as a batch DataFrame.
 """
 
 from __future__ import annotations
@@ -30,14 +30,23 @@ def _log_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_archive_stream(spark, folder, LOG_FILE, max_files_per_trigger=1)
 
 
+def run_to_end(query) -> None:
+    """Let a running query process everything available, then stop it (raises if it failed)."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def run_monitor(spark: SparkSession, folder: str, job: str, export_counters: bool = False) -> monitor.MonitorStore:
-    """Run the monitor over the whole log and return where it stored its tables."""
+    """Run the monitor on its 2-second trigger over the whole log; return where it stored its tables."""
     base = run_dir(spark, job)
     store = monitor.MonitorStore(f"{base}/store")
     query = monitor.start_monitor(
-        _log_stream(spark, folder), store, f"{base}/checkpoint", available_now=True, export_counters=export_counters
+        _log_stream(spark, folder), store, f"{base}/checkpoint", trigger=monitor.DEFAULT_TRIGGER,
+        export_counters=export_counters,
     )
-    query.awaitTermination()
+    run_to_end(query)
     return store
 
 
@@ -62,9 +71,9 @@ def _totals(spark: SparkSession, folder: str, job: str, duration: str, slide: st
     base = run_dir(spark, job)
     query = totals.start_window_totals(
         _log_stream(spark, folder), f"{base}/out", f"{base}/checkpoint", duration, slide, by_province,
-        watermark, list(measures), available_now=True,
+        watermark, list(measures), trigger=monitor.DEFAULT_TRIGGER,
     )
-    query.awaitTermination()
+    run_to_end(query)
     return totals.current_totals(spark, f"{base}/out", by_province, list(measures))
 
 
