@@ -75,6 +75,7 @@ def test_province_report_and_json(spark, golden_rollup):
     report = reports.province_report(golden_rollup, names).where("day = '20170412'")
     got = {(r["name"], r["value"]) for r in report.collect()}
     assert got == {("北京", 3), ("广东", 0), ("上海", 1), (None, 1)}
+    # A made-up province-map request.
     requests = spark.createDataFrame(
         [(1, None, "/rept.do", "getProvInfo", "20170412", None, "10.0.0.1")],
         "req_id long, requested_at timestamp_ntz, path string, md string, day string, k string, client_addr string",
@@ -87,6 +88,7 @@ def test_province_report_and_json(spark, golden_rollup):
 def test_minute_report_and_trailing_window(spark, golden_rollup):
     import datetime as dt
 
+    # Made-up chart requests at three server times.
     requests = spark.createDataFrame(
         [
             (1, dt.datetime(2017, 4, 12, 3, 0, 40), "/rept.do", "getPerMinuteInfo", None, "20170412", "x"),
@@ -204,6 +206,7 @@ def test_counter_merge_adds_and_refreshes_expiry(spark, golden_rollup):
 def test_request_routing(spark):
     import datetime as dt
 
+    # Made-up dashboard requests covering exact, misspelled and missing methods and parameters.
     rows = [
         (1, "getProvInfo", "20170412", None), (2, "getProvInfo", "2017-04-12", None), (3, "getProvInfo", None, None),
         (4, "getPerMinuteInfo", None, "20170230"), (5, "getPerMinuteInfo", None, "20170228"),

@@ -86,6 +86,7 @@ def test_crash_between_write_and_commit_counts_once(spark, scratch, monkeypatch)
 def test_quarantine_and_counter_export(spark, scratch):
     archive, store, ck = f"{scratch}/archive", monitor.MonitorStore(f"{scratch}/store"), f"{scratch}/ck"
     os.makedirs(archive)
+    # Made-up broken messages: JSON null and a non-numeric fee.
     bad = messages(spark, ["null", GOLDEN_LINES[0].replace('"chargefee":"1000"', '"chargefee":"abc"')], first_offset=500)
     parts = golden_batches(spark)
     write_archive_file(spark, archive, "part-0", parts[0].unionByName(bad))
@@ -156,6 +157,7 @@ def test_backfill_rerun_replaces_and_quarantines(spark, scratch):
     from rechargescope.operators.recharge import rejected_records
     from rechargescope.plans.stream_jobs import backfill, stored_backfill
 
+    # Made-up broken messages: a JSON array and a non-numeric fee.
     bad = messages(spark, ["[1]", GOLDEN_LINES[0].replace('"chargefee":"1000"', '"chargefee":"abc"')], first_offset=500)
     log = golden_messages(spark).unionByName(bad)
     root = f"{scratch}/backfill"
