@@ -20,7 +20,7 @@ JSON_OPTIONS = {
 
 # The reader stops after the first complete value, so text after the closing
 # brace is checked separately: only JSON whitespace may follow it.
-ENDS_AS_OBJECT = r"\}[ \t\n\r]*\z"
+JSON_WHITESPACE = " \t\n\r"
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -51,7 +51,9 @@ def parse_fields(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(F.col("value"), PARSE_SCHEMA, JSON_OPTIONS)
     with_json = messages.withColumn("_json", parsed)
     is_object = (
-        F.col("_json").isNotNull() & F.col("_json._corrupt_record").isNull() & F.col("value").rlike(ENDS_AS_OBJECT)
+        F.col("_json").isNotNull()
+        & F.col("_json._corrupt_record").isNull()
+        & F.rtrim(F.col("value"), F.lit(JSON_WHITESPACE)).endswith("}")
     )
     return with_json.select(
         *[F.col(c) for c in messages.columns],
