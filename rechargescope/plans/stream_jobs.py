@@ -21,7 +21,6 @@ from rechargescope.sources.counter_store import CounterTable
 from rechargescope.sources.messages import read_archive_stream
 from rechargescope.sources.tables import TableFolder
 from rechargescope.streaming import monitor, totals
-from rechargescope.streaming.changelog import read_batches
 
 LOG_FILE = "notify_log.parquet"
 
@@ -129,7 +128,7 @@ BACKFILL_ROLLUP_SCHEMA = (
 
 
 def stored_backfill(spark: SparkSession, root: str) -> DataFrame:
-    rows = read_batches(spark, f"{root}/rollup", BACKFILL_ROLLUP_SCHEMA)
+    rows = spark.read.schema(BACKFILL_ROLLUP_SCHEMA).parquet(f"{root}/rollup")
     return rows.select("day", "hour", "minute", "province_code", "total", "succ", "money", "timer")
 
 

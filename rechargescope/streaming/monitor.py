@@ -25,10 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 from rechargescope.operators.counters import counter_rows
 from rechargescope.operators.parse import distinct_messages
 from rechargescope.operators.recharge import facts_of, message_outcomes, rejects_of
-from rechargescope.operators.rollup import recharge_rollup, regroup
+from rechargescope.operators.rollup import measure_sums, recharge_rollup, regroup
 from rechargescope.schema import MESSAGE_KEY
 from rechargescope.sources.counter_store import CounterTable
-from rechargescope.streaming.changelog import read_batches, write_batch
+from rechargescope.streaming.changelog import (
+    SEGMENT_BATCHES, closes_segment, compact, read_batches, segment_of, write_batch,
+)
 from rechargescope.streaming.source import DEFAULT_COPY_HORIZON, drop_copies
 
 DEFAULT_TRIGGER = "2 seconds"
@@ -46,9 +48,14 @@ POSITIONS_SCHEMA = "topic string, kafka_partition int, next_offset long, updated
 
 @dataclass(frozen=True)
 class MonitorStore:
-    """Folders of the monitor's tables below one root."""
+    """Folders of the monitor's tables below one root.
+
+    ``segment_batches`` is how many batches share a segment folder before
+    they are compacted; it must stay the same for the life of the store.
+    """
 
     root: str
+    segment_batches: int = SEGMENT_BATCHES
 
     @property
     def rollup(self) -> str:
@@ -75,17 +82,47 @@ def process_batch(batch: DataFrame, batch_id: int, store: MonitorStore, export_c
     )
     outcomes.persist()
     try:
+        seg = store.segment_batches
         rollup = recharge_rollup(distinct_messages(facts_of(outcomes)))
-        write_batch(rollup.drop("hour"), store.rollup, batch_id, partition_by=["day"])
-        write_batch(distinct_messages(rejects_of(outcomes)), store.quarantine, batch_id)
+        write_batch(rollup.drop("hour"), store.rollup, batch_id, partition_by=["day"], segment_batches=seg)
+        write_batch(distinct_messages(rejects_of(outcomes)), store.quarantine, batch_id, segment_batches=seg)
         if export_counters:
             write_touched_counters(spark, store, rollup, batch_id)
         positions = outcomes.groupBy("topic", "kafka_partition").agg(
             (F.max("kafka_offset") + 1).alias("next_offset")
         )
-        write_batch(positions, store.positions, batch_id)
+        write_batch(positions, store.positions, batch_id, segment_batches=seg)
     finally:
         outcomes.unpersist()
+    if closes_segment(batch_id, store.segment_batches):
+        compact_store(spark, store, segment_of(batch_id, store.segment_batches), export_counters)
+
+
+def _fold_rollup(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day", "minute", "province_code").agg(
+        *measure_sums(), F.max("updated_at").alias("updated_at"), F.max("batch_id").alias("batch_id")
+    )
+
+
+def _fold_positions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("topic", "kafka_partition").agg(
+        F.max("next_offset").alias("next_offset"), F.max("updated_at").alias("updated_at"),
+        F.max("batch_id").alias("batch_id"),
+    )
+
+
+def compact_store(spark: SparkSession, store: MonitorStore, through_segment: int, counters: bool = False) -> None:
+    """Fold the finished segments of every monitor table into snapshots.
+
+    Run when a batch closes its segment, after the batch is stored; a replay
+    of that batch compacts again to the same rows.
+    """
+    compact(spark, store.rollup, ROLLUP_SCHEMA, _fold_rollup, through_segment, partition_by=["day"])
+    compact(spark, store.quarantine, QUARANTINE_SCHEMA, lambda rows: rows.dropDuplicates(list(MESSAGE_KEY)),
+            through_segment)
+    compact(spark, store.positions, POSITIONS_SCHEMA, _fold_positions, through_segment)
+    if counters:
+        CounterTable(spark, store.counters, store.segment_batches).compact(through_segment)
 
 
 def touched_keys(batch_rollup: DataFrame) -> DataFrame:
@@ -111,13 +148,15 @@ def write_touched_counters(spark: SparkSession, store: MonitorStore, batch_rollu
     days = batch_rollup.select("day").distinct()
     stored = stored_rollup_upto(spark, store, batch_id).join(days, "day", "left_semi")
     rows = counter_rows(stored).join(touched_keys(batch_rollup), "key", "left_semi")
-    CounterTable(spark, store.counters).write(rows, batch_id)
+    CounterTable(spark, store.counters, store.segment_batches).write(rows, batch_id)
 
 
 def stored_rollup_upto(spark: SparkSession, store: MonitorStore, batch_id: int | None = None) -> DataFrame:
     """The accumulated rollup: per-batch deltas summed per (minute, province)."""
-    deltas = read_batches(spark, store.rollup, ROLLUP_SCHEMA)
-    if batch_id is not None:
+    if batch_id is None:
+        deltas = read_batches(spark, store.rollup, ROLLUP_SCHEMA)
+    else:
+        deltas = read_batches(spark, store.rollup, ROLLUP_SCHEMA, segment_of(batch_id, store.segment_batches))
         deltas = deltas.where(F.col("batch_id") <= batch_id)
     summed = regroup(
         deltas.withColumn("hour", F.substring("minute", 1, 10)), ["day", "hour", "minute", "province_code"]

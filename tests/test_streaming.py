@@ -7,13 +7,14 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from rechargescope.operators import counters
 from rechargescope.operators.recharge import recharge_facts
 from rechargescope.operators.rollup import recharge_rollup
 from rechargescope.sources.counter_store import CounterTable
 from rechargescope.sources.messages import read_archive_stream
-from rechargescope.streaming import monitor, totals
+from rechargescope.streaming import changelog, monitor, totals
 from tests.builders import GOLDEN_LINES, golden_messages, messages
 from tests.compare import normalized
 
@@ -60,8 +61,11 @@ def test_accumulation_late_row_and_restart(spark, scratch):
     assert normalized(monitor.stored_rollup(spark, store).collect()) == normalized(expected.collect())
 
 
-def test_crash_between_write_and_commit_counts_once(spark, scratch, monkeypatch):
-    archive, store, ck = f"{scratch}/archive", monitor.MonitorStore(f"{scratch}/store"), f"{scratch}/ck"
+@pytest.mark.parametrize("segment_batches", [changelog.SEGMENT_BATCHES, 2])
+def test_crash_between_write_and_commit_counts_once(spark, scratch, monkeypatch, segment_batches):
+    # With two batches per segment, the crash comes after batch 1 closed segment 0 and was compacted.
+    archive, ck = f"{scratch}/archive", f"{scratch}/ck"
+    store = monitor.MonitorStore(f"{scratch}/store", segment_batches)
     os.makedirs(archive)
     for i, part in enumerate(golden_batches(spark)):
         write_archive_file(spark, archive, f"part-{i}", part)
@@ -83,8 +87,10 @@ def test_crash_between_write_and_commit_counts_once(spark, scratch, monkeypatch)
     assert normalized(monitor.stored_rollup(spark, store).collect()) == normalized(expected.collect())
 
 
-def test_quarantine_and_counter_export(spark, scratch):
-    archive, store, ck = f"{scratch}/archive", monitor.MonitorStore(f"{scratch}/store"), f"{scratch}/ck"
+@pytest.mark.parametrize("segment_batches", [changelog.SEGMENT_BATCHES, 2])
+def test_quarantine_and_counter_export(spark, scratch, segment_batches):
+    archive, ck = f"{scratch}/archive", f"{scratch}/ck"
+    store = monitor.MonitorStore(f"{scratch}/store", segment_batches)
     os.makedirs(archive)
     # Made-up broken messages: JSON null and a non-numeric fee.
     bad = messages(spark, ["null", GOLDEN_LINES[0].replace('"chargefee":"1000"', '"chargefee":"abc"')], first_offset=500)
@@ -99,18 +105,30 @@ def test_quarantine_and_counter_export(spark, scratch):
     expected = {(r["key"], r["field"]): r["value"] for r in
                 counters.counter_rows(recharge_rollup(recharge_facts(golden_messages(spark)))).collect()}
     assert written == expected
-
-
-@pytest.mark.parametrize("duration,slide,by_province", [("1 minute", None, False), ("1 hour", None, True),
-                                                        ("1 day", None, False), ("10 minutes", "1 minute", False)])
-def test_window_totals_stream_equals_batch(spark, scratch, duration, slide, by_province):
+    assert normalized(monitor.stored_rollup(spark, store).collect()) == normalized(
+        recharge_rollup(recharge_facts(golden_messages(spark))).collect())
+    sent = parts[0].unionByName(bad).unionByName(parts[2])
+    want_positions = {(r["topic"], r["kafka_partition"], r["m"] + 1) for r in
+                      sent.groupBy("topic", "kafka_partition").agg(F.max("kafka_offset").alias("m")).collect()}
+    got_positions = {(r["topic"], r["kafka_partition"], r["next_offset"]) for r in
+                     monitor.stored_positions(spark, store).collect()}
+    assert got_positions == want_positions
+    compacted = os.path.isdir(os.path.join(store.rollup, changelog.SNAPSHOTS))
+    assert compacted == (segment_batches == 2)
+
+
+@pytest.mark.parametrize("duration,slide,by_province,segment_batches", [
+    ("1 minute", None, False, changelog.SEGMENT_BATCHES), ("1 hour", None, True, 2),
+    ("1 day", None, False, changelog.SEGMENT_BATCHES), ("10 minutes", "1 minute", False, 2),
+])
+def test_window_totals_stream_equals_batch(spark, scratch, duration, slide, by_province, segment_batches):
     archive = f"{scratch}/archive"
     os.makedirs(archive)
     for i, part in enumerate(golden_batches(spark)):
         write_archive_file(spark, archive, f"part-{i}", part)
     stream = read_archive_stream(spark, archive, "*.parquet", max_files_per_trigger=1)
     q = totals.start_window_totals(stream, f"{scratch}/out", f"{scratch}/ck", duration, slide, by_province,
-                                   available_now=True)
+                                   available_now=True, segment_batches=segment_batches)
     q.awaitTermination()
     got = totals.current_totals(spark, f"{scratch}/out", by_province)
     facts = totals.fact_stream(golden_messages(spark).dropDuplicates(["topic", "kafka_partition", "kafka_offset"]),
@@ -122,6 +140,41 @@ def test_window_totals_stream_equals_batch(spark, scratch, duration, slide, by_p
         assert days[dt.datetime(2017, 4, 12)] == (7, Decimal("7500.50"))
 
 
+SUM_SCHEMA = "k string, v long, updated_at timestamp, batch_id long"
+
+
+def sum_fold(rows):
+    return rows.groupBy("k").agg(F.sum("v").alias("v"), F.max("updated_at").alias("updated_at"),
+                                 F.max("batch_id").alias("batch_id"))
+
+
+def stored_sums(spark, path):
+    return {r["k"]: r["v"] for r in sum_fold(changelog.read_batches(spark, path, SUM_SCHEMA)).collect()}
+
+
+def test_changelog_compaction_keeps_every_batch_once(spark, scratch):
+    path = f"{scratch}/sums"
+    assert stored_sums(spark, path) == {}
+    for batch_id in range(5):
+        rows = spark.createDataFrame([("a", 1), ("b", batch_id)], "k string, v long")
+        changelog.write_batch(rows, path, batch_id, segment_batches=2)
+        if changelog.closes_segment(batch_id, 2):
+            changelog.compact(spark, path, SUM_SCHEMA, sum_fold, changelog.segment_of(batch_id, 2))
+    assert stored_sums(spark, path) == {"a": 5, "b": 10}
+    # Compacting a segment again, and an attempt that never finished, change nothing.
+    changelog.compact(spark, path, SUM_SCHEMA, sum_fold, 1)
+    unfinished = f"{path}/{changelog.SNAPSHOTS}/through=2-0123456789ab"
+    spark.createDataFrame([("a", 1000, None, 4)], SUM_SCHEMA).write.parquet(unfinished)
+    os.remove(os.path.join(unfinished, "_SUCCESS"))
+    assert stored_sums(spark, path) == {"a": 5, "b": 10}
+    # A replayed batch of a compacted segment does not count twice.
+    changelog.write_batch(spark.createDataFrame([("a", 1), ("b", 3)], "k string, v long"), path, 3, segment_batches=2)
+    changelog.compact(spark, path, SUM_SCHEMA, sum_fold, 1)
+    assert stored_sums(spark, path) == {"a": 5, "b": 10}
+    first_two = sum_fold(changelog.read_batches(spark, path, SUM_SCHEMA, through_segment=0)).collect()
+    assert {r["k"]: r["v"] for r in first_two} == {"a": 2, "b": 1}
+
+
 def expiry_facts(spark, writes):
     """Line 1 (or another golden line) delivered at the given hours after midnight of 2017-04-12."""
     start = dt.datetime(2017, 4, 12)
