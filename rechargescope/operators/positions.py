@@ -77,9 +77,14 @@ def processed_positions(messages: DataFrame, group: str = DEFAULT_GROUP) -> Data
 
 
 def upsert_positions(offsets: DataFrame, new_positions: DataFrame) -> DataFrame:
-    """Replace rows with the same (topic, groupid, partitions), insert the rest, keep all others."""
+    """Replace rows with the same (topic, groupid, partitions), insert the rest, keep all others.
+
+    One aggregation over both tables: per key, a new position wins over a
+    saved one, so each input is read once and the output has one row per key.
+    """
     keys = ["topic", "groupid", "partitions"]
-    kept = offsets.join(new_positions.select(*keys), keys, "left_anti")
-    return kept.select("topic", "groupid", "partitions", "offset").unionByName(
-        new_positions.select("topic", "groupid", "partitions", "offset")
+    rows = offsets.select(*keys, "offset", F.lit(0).alias("is_new")).unionByName(
+        new_positions.select(*keys, "offset", F.lit(1).alias("is_new"))
     )
+    winner = F.max_by(F.col("offset"), F.struct("is_new", "offset")).alias("offset")
+    return rows.groupBy(*keys).agg(winner)

@@ -6,9 +6,10 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from rechargescope.operators import aggregates as agg
-from rechargescope.operators import counters, reports
+from rechargescope.operators import counters, positions, reports
 from rechargescope.operators.parse import parse_log
 from rechargescope.operators.recharge import recharge_facts, rejected_records
 from rechargescope.operators.rollup import recharge_rollup
@@ -230,3 +231,20 @@ def test_strict_json_objects(spark):
     values = ['{"serviceName":"a"} trailing', '{"chargefee":NaN}', '{"a":1}{"b":2}x', ' {"serviceName":"a"} \n']
     parsed = {r["kafka_offset"]: r["is_object"] for r in parse_log(messages(spark, values)).collect()}
     assert parsed == {100: False, 101: False, 102: False, 103: True}
+
+
+def test_commit_positions_replace_insert_and_keep(spark):
+    # Made-up saved positions: one row to replace, one of another group, one of another topic.
+    saved = spark.createDataFrame(
+        [("topup-notify", "g", 0, 3), ("topup-notify", "other", 0, 7), ("t2", "g", 0, 9)],
+        "topic string, groupid string, partitions int, offset long",
+    )
+    log = golden_messages(spark)
+    done = positions.processed_positions(log, "g")
+    got = {(r["topic"], r["groupid"], r["partitions"]): r["offset"] for r in
+           positions.upsert_positions(saved, done).collect()}
+    ends = {(r["topic"], "g", r["kafka_partition"]): r["m"] + 1 for r in
+            log.groupBy("topic", "kafka_partition").agg(F.max("kafka_offset").alias("m")).collect()}
+    want = {("topup-notify", "other", 0): 7, ("t2", "g", 0): 9, **ends}
+    assert ("topup-notify", "g", 0) in ends and got == want
+    assert positions.upsert_positions(saved, done).count() == len(want)
