@@ -1,8 +1,13 @@
 """The streaming monitor: one pass over the message stream feeds every report.
 
+Messages are classified (parse, quarantine reason, fact columns) before the
+copy filter, and the raw value is kept only for rejected messages, so the
+filter's shuffle carries narrow typed rows.  Copies of a message position are
+equal, so filtering copies after classifying gives the same rows.
+
 Per micro-batch (``foreachBatch``):
 
-1. classify the batch's messages once (parse, quarantine, facts) and cache it,
+1. cache the batch's classified messages,
 2. store the batch's rollup per (minute, province), partitioned by day,
 3. store the batch's rejected messages in the quarantine table,
 4. optionally write the touched counters' absolute totals to a counter sink,
@@ -26,7 +31,7 @@ from rechargescope.operators.counters import counter_rows
 from rechargescope.operators.parse import distinct_messages
 from rechargescope.operators.recharge import facts_of, message_outcomes, rejects_of
 from rechargescope.operators.rollup import measure_sums, recharge_rollup, regroup
-from rechargescope.schema import MESSAGE_KEY
+from rechargescope.schema import FACT_COLUMNS, MESSAGE_KEY
 from rechargescope.sources.counter_store import CounterTable
 from rechargescope.streaming.changelog import (
     SEGMENT_BATCHES, closes_segment, compact, read_batches, segment_of, write_batch,
@@ -74,12 +79,19 @@ class MonitorStore:
         return f"{self.root}/counters"
 
 
+def classified_messages(messages: DataFrame) -> DataFrame:
+    """What the monitor keeps of each message: its outcome, fact columns, arrival time, and raw value if rejected."""
+    outcomes = message_outcomes(messages, ["value", "kafka_ts"])
+    return outcomes.select(
+        "outcome", "reason", *FACT_COLUMNS, "kafka_ts",
+        F.when(F.col("outcome") == F.lit("rejected"), F.col("value")).alias("value"),
+    )
+
+
 def process_batch(batch: DataFrame, batch_id: int, store: MonitorStore, export_counters: bool = False) -> None:
-    """Store one micro-batch's rollup, rejects, counters and positions."""
+    """Store one micro-batch of classified messages: rollup, rejects, counters and positions."""
     spark = batch.sparkSession
-    outcomes = message_outcomes(batch, ["value", "kafka_ts"]).withColumn(
-        "value", F.when(F.col("outcome") == F.lit("rejected"), F.col("value"))
-    )
+    outcomes = batch
     outcomes.persist()
     try:
         seg = store.segment_batches
@@ -190,7 +202,8 @@ def start_monitor(messages: DataFrame, store: MonitorStore, checkpoint: str, tri
     tests.  ``copy_horizon=None`` skips the copy filter for sources that
     deliver each offset once.
     """
-    stream = drop_copies(messages, copy_horizon) if copy_horizon else messages
+    classified = classified_messages(messages)
+    stream = drop_copies(classified, copy_horizon) if copy_horizon else classified
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_batch(batch, batch_id, store, export_counters)

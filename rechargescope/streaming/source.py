@@ -15,6 +15,9 @@ DEFAULT_COPY_HORIZON = "1 hour"
 def drop_copies(messages: DataFrame, horizon: str = DEFAULT_COPY_HORIZON) -> DataFrame:
     """Drop repeated deliveries of a message position from a message stream.
 
+    ``messages`` needs the message position and ``kafka_ts``; classify or
+    narrow them first so the filter's shuffle carries only what is used.
+
     State holds the positions seen within ``horizon`` of the latest arrival
     time, so it stays bounded however long the stream runs.  A broker source
     that already delivers each offset once may skip this step.
