@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rechargescope.llm import embedding_links, exact_copies, mixing, packing, quality, url_rules, warc
+from rechargescope.llm import embedding_links, exact_copies, mixing, packing, quality, shingle_links, url_rules, warc
 from rechargescope.llm.shared import read_table
 
 URL_RULES = [
@@ -48,3 +48,8 @@ def padded_batches(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings."""
     return embedding_links.link_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their 5-word shingles."""
+    return shingle_links.jaccard_groups(read_table(spark, folder, "documents"))

@@ -38,7 +38,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4 <
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(sizes, dtype=np.int64) // most_bytes
+        piece = np.cumsum(sizes + most_bytes // 40_000, dtype=np.int64) // most_bytes  # and 40,000 rows at most
         cuts = np.flatnonzero(np.diff(piece)) + 1
         for start, stop in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
             yield batch.slice(int(start), int(stop - start))
@@ -98,6 +98,16 @@ def gram_hashes(symbols: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
+def frequent_keys(kept: tuple[np.ndarray, np.ndarray], keys: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """Misra-Gries counters (keys, counts) after more keys: ``room`` at most, each too small by at most all keys / room."""
+    new, counts = np.unique(keys, return_counts=True)
+    both, where = np.unique(np.concatenate([kept[0], new]), return_inverse=True)
+    total = np.bincount(where, np.concatenate([kept[1], counts]), len(both)).astype(np.int64)
+    if len(both) > room:
+        total = total - np.partition(total, -room - 1)[-room - 1]
+    return both[total > 0], total[total > 0]
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each width consecutive values."""
     have, out = 1, values
