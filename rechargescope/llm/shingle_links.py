@@ -27,7 +27,7 @@ from rechargescope.llm.textarrays import LOWER, frequent_keys, gram_hashes, mix,
 WORDS = 5
 LEAST_PERCENT = 80
 #: Shingles that are counted as frequent at most; they only decide the order, so a missed one costs time and no result.
-FREQUENT = 1 << 16
+FREQUENT = 1 << 19
 _HASH = np.uint64((1 << 48) - 1)
 
 
@@ -52,9 +52,9 @@ def shingle_sets(column: pa.Array, n: int = WORDS) -> tuple[np.ndarray, np.ndarr
 
 
 def bitmaps(values: np.ndarray, first: np.ndarray) -> pa.Array:
-    """A bitmap per set, of two to four bits an entry: a power of two, 64 at least."""
+    """A bitmap per set, of four to eight bits an entry: a power of two, 64 at least."""
     sizes = np.diff(first)
-    width = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(2 * sizes, 1))).astype(np.int64))
+    width = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(4 * sizes, 1))).astype(np.int64))
     begin = np.cumsum(width) - width
     bits = np.zeros(width.sum(), bool)
     bits[np.repeat(begin, sizes) + (values & np.repeat(width - 1, sizes))] = True
@@ -95,14 +95,17 @@ def frequent_shingles(docs: DataFrame, n: int, most: int) -> tuple[np.ndarray, n
     """Shingles that are in very many of all documents, ascending, and about how many."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = (np.empty(0, np.int64), np.empty(0, np.int64))
+        kept, waiting = (np.empty(0, np.int64), np.empty(0, np.int64)), []
         for piece in slices(batches, "text"):
-            kept = frequent_keys(kept, shingle_sets(piece.column("text"), n)[0], most)
+            waiting.append(shingle_sets(piece.column("text"), n)[0])
+            if sum(map(len, waiting)) > 2 * most:
+                kept, waiting = frequent_keys(kept, np.concatenate(waiting), most), []
+        kept = frequent_keys(kept, np.concatenate([kept[0][:0], *waiting]), most)
         often = kept[1] > 1
         yield pa.RecordBatch.from_arrays([pa.array(kept[0][often]), pa.array(kept[1][often])], ["shingle", "seen"])
 
     top = docs.select("text").mapInArrow(count, "shingle long, seen long").groupBy("shingle").agg(F.sum("seen").alias("seen")).where(
-        "seen > 2").orderBy(F.desc("seen"), "shingle").limit(most).toArrow()
+        "seen > 2").orderBy(F.desc("seen"), "shingle").limit(most // 2).toArrow()
     order = np.argsort(top.column("shingle").to_numpy())
     return top.column("shingle").to_numpy()[order], top.column("seen").to_numpy()[order]
 
@@ -182,11 +185,12 @@ def jaccard_groups(docs: DataFrame, n: int = WORDS, least: int = LEAST_PERCENT,
     shared = stored(shared_first_shingles(usable, n, least, most_frequent).join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), "shared_shingles")
     maps = classes.select("id", "bits")
 
-    # First round: all members of a tile against its first one.
-    band = F.floor(F.log(F.col("size").cast("double")) / float(np.log(100 / least))).alias("band")
-    tiles = shared.select("key", "doc_id", "size", band)
+    # First round: all members of a tile against its first one, and against the first of all that share the shingle.
+    band = F.floor(F.log(F.col("size").cast("double")) / float(np.log(100 / least)))
+    tiles = shared.select("key", "doc_id", "size", F.explode(F.array(band, F.lit(-1).cast("long"))).alias("band"))
     leaders = tiles.groupBy("key", "band").agg(F.min(F.struct("doc_id", "size")).alias("leader"), F.count("*").alias("n")).where("n > 1")
-    stars = tiles.join(leaders, ["key", "band"]).where("doc_id <> leader.doc_id").select(
+    stars = tiles.join(leaders, ["key", "band"]).where("doc_id <> leader.doc_id").where(
+        f"least(size, leader.size) * 100 >= {least} * greatest(size, leader.size)").select(
         F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("leader.size").alias("size_a"), F.col("size").alias("size_b")).distinct()
 
     def pass_bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,9 +205,10 @@ def jaccard_groups(docs: DataFrame, n: int = WORDS, least: int = LEAST_PERCENT,
     links = similar(stored(close, "close_pairs"), usable, n, least)
     groups = connected_components(links)
 
-    # Second round: whoever shares a shingle but is in another component yet.
+    # Second round: whoever shares a shingle but is in another component yet. Two alone have met in the first.
     rows = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
-    open_keys = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+    open_keys = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where(
+        "low <> high and n > 2").select("key")
     rows = rows.join(open_keys, "key", "left_semi").join(maps.toDF("doc_id", "bits"), "doc_id").select("key", "doc_id", "size", "component", "bits")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +219,7 @@ def jaccard_groups(docs: DataFrame, n: int = WORDS, least: int = LEAST_PERCENT,
         table = pa.Table.from_batches(held).combine_chunks()
         key, ids, sizes, component = (table.column(c).to_numpy() for c in ("key", "doc_id", "size", "component"))
         maps, order = Bitmaps(table.column("bits").combine_chunks() if table.column("bits").num_chunks != 1 else table.column("bits").chunk(0)), np.lexsort((sizes, key))
-        here, step = np.arange(len(order)), 0
+        here, step, found = np.arange(len(order)), 0, [np.empty((0, 2), np.int64)]
         while len(here):
             step += 1
             here = here[here + step < len(order)]
@@ -224,9 +229,11 @@ def jaccard_groups(docs: DataFrame, n: int = WORDS, least: int = LEAST_PERCENT,
             other = component[i] != component[j]
             i, j = i[other], j[other]
             passed = may_link(sizes[i], sizes[j], maps.apart(i, maps, j), least)
-            i, j = ids[i[passed]], ids[j[passed]]
-            if len(i):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(i, j)), pa.array(np.maximum(i, j))], ["a", "b"])
+            found.append(np.sort(np.stack([ids[i[passed]], ids[j[passed]]], axis=1), axis=1))
+            if sum(map(len, found)) > 1 << 21 or not len(here):
+                pairs = np.unique(np.concatenate(found), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                found = [pairs[:0]]
 
     rest = stored(rows.repartition("key").mapInArrow(compare, "a long, b long").distinct(), "open_pairs")
     groups = connected_components(links.unionByName(similar(rest, usable, n, least)))
