@@ -52,9 +52,9 @@ def shingle_sets(column: pa.Array, n: int = WORDS) -> tuple[np.ndarray, np.ndarr
 
 
 def bitmaps(values: np.ndarray, first: np.ndarray) -> pa.Array:
-    """A bitmap per set, of four to eight bits an entry: a power of two, 64 at least."""
+    """A bitmap per set, of two to four bits an entry: a power of two, 64 at least."""
     sizes = np.diff(first)
-    width = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(4 * sizes, 1))).astype(np.int64))
+    width = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(2 * sizes, 1))).astype(np.int64))
     begin = np.cumsum(width) - width
     bits = np.zeros(width.sum(), bool)
     bits[np.repeat(begin, sizes) + (values & np.repeat(width - 1, sizes))] = True
@@ -207,9 +207,13 @@ def jaccard_groups(docs: DataFrame, n: int = WORDS, least: int = LEAST_PERCENT,
 
     # Second round: whoever shares a shingle but is in another component yet. Two alone have met in the first.
     rows = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
-    open_keys = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where(
+    crowded = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where(
         "low <> high and n > 2").select("key")
-    rows = rows.join(open_keys, "key", "left_semi").join(maps.toDF("doc_id", "bits"), "doc_id").select("key", "doc_id", "size", "component", "bits")
+    # Sets of similar size are in the same band or in neighbouring ones, so they meet in one of two tiles.
+    rows = rows.join(crowded, "key", "left_semi").withColumn("tile", F.explode(F.array(band, band + 1)))
+    open_tiles = rows.groupBy("key", "tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key", "tile")
+    rows = rows.join(open_tiles, ["key", "tile"], "left_semi").select("key", "doc_id", "size", "component").distinct()
+    rows = rows.join(maps.toDF("doc_id", "bits"), "doc_id").select("key", "doc_id", "size", "component", "bits")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """All pairs of a shingle's documents at distance 1, then 2 and so on, in order of their sizes."""
