@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rechargescope.llm import embedding_links, exact_copies, mixing, packing, quality, shingle_links, url_rules, warc
+from rechargescope.llm import (
+    embedding_links, exact_copies, fm_index, mixing, packing, quality, shingle_links, suffix_arrays, url_rules, warc,
+)
 from rechargescope.llm.shared import read_table
 
 URL_RULES = [
@@ -53,3 +55,13 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their 5-word shingles."""
     return shingle_links.jaccard_groups(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 20-word windows that occur earlier."""
+    return fm_index.remove_repeated_words(read_table(spark, folder, "documents")).drop("kept")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 200-byte strings that occur elsewhere."""
+    return suffix_arrays.remove_repeated_strings(read_table(spark, folder, "documents")).drop("kept")

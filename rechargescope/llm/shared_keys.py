@@ -13,15 +13,18 @@ from rechargescope.llm.textarrays import ranges
 
 
 def repeated_keys(rows: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[np.ndarray, ...]]],
-                  names: list[str]) -> DataFrame:
+                  names: list[str], finish: Callable[[np.ndarray], np.ndarray] | None = None, results: list[str] | None = None) -> DataFrame:
     """Rows (key, *names), all long, whose key some other row has too.
 
+    ``finish`` may turn these rows (one row of the array for each column,
+    ascending by key, all of a key together) into other columns, ``results``.
+
     ``keys_of`` turns a partition's batches into tuples of equally long arrays:
     the keys first, then a value for each name.  Every array is cut by key into
     a fixed number of buckets and travels as bytes; all entries of a bucket
     meet in one task, which sorts them.
     """
-    buckets = 4 * task_count(rows.sparkSession)
+    buckets, columns = 4 * task_count(rows.sparkSession), results or ["key", *names]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in keys_of(batches):
@@ -42,11 +45,11 @@ def repeated_keys(rows: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]],
         entries = entries[:, np.argsort(entries[0], kind="stable")]
         new = np.diff(entries[0], prepend=~entries[0][:1]) != 0
         alone = new & np.append(new[1:], True)
-        entries = entries[:, ~alone]
+        entries = entries[:, ~alone] if finish is None else finish(entries[:, ~alone])
         for at in range(0, entries.shape[1], 1 << 18):
-            yield pa.RecordBatch.from_arrays([pa.array(c[at : at + (1 << 18)]) for c in entries], ["key", *names])
+            yield pa.RecordBatch.from_arrays([pa.array(c[at : at + (1 << 18)]) for c in entries], columns)
 
-    schema = ", ".join(f"{n} long" for n in ["key", *names])
+    schema = ", ".join(f"{n} long" for n in columns)
     return rows.mapInArrow(deal, "bucket int, entries binary").repartition("bucket").mapInArrow(meet, schema)
 
 

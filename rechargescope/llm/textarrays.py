@@ -15,7 +15,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
-_BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_SYMBOLS = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _GRAM_FACTORS = _RANDOM.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 3
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -82,11 +82,16 @@ def _powers(name: str, base: int, n: int) -> np.ndarray:
     return kept[:n]
 
 
+def sequence_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of symbols; equal sequences have equal hashes wherever they stand."""
+    sums = np.zeros(len(symbols) + 1, dtype=np.uint64)
+    np.cumsum(symbols * _powers("up", _BASE, len(symbols)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers("down", _BASE_INVERSE, len(symbols) + 1)[starts])
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; equal spans have equal hashes wherever they stand."""
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers("up", _BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers("down", _BASE_INVERSE, len(data) + 1)[starts])
+    """``sequence_hashes`` of ranges of bytes."""
+    return sequence_hashes(BYTE_SYMBOLS[data], starts, ends)
 
 
 def gram_hashes(symbols: np.ndarray, n: int) -> np.ndarray:
