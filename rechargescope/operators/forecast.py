@@ -30,11 +30,9 @@ from rechargescope.operators.rollup import regroup
 HOURS_PER_DAY = 24
 
 
-def complete_days(hourly: DataFrame, min_day_fraction: float = 0.5, train_until: str | None = None) -> DataFrame:
-    """Training days: (day, total, weekday, recency) for complete days up to ``train_until``."""
-    daily = hourly.groupBy("day").agg(F.sum("total").alias("total"))
-    median = daily.select(F.percentile_approx("total", 0.5)).scalar()
-    days = daily.where(F.col("total") >= median * F.lit(min_day_fraction))
+def training_days(hourly: DataFrame, train_until: str | None = None) -> DataFrame:
+    """Training days: (day, total, weekday, recency) up to ``train_until``."""
+    days = hourly.groupBy("day").agg(F.sum("total").alias("total"))
     if train_until is not None:
         days = days.where(F.col("day") <= F.lit(train_until))
     recency = Window.orderBy(F.col("day").desc())
@@ -47,7 +45,7 @@ def complete_days(hourly: DataFrame, min_day_fraction: float = 0.5, train_until:
 
 
 def hourly_volume_forecast(rollup: DataFrame, train_until: str | None = None, level_days: int = 7,
-                           prior_orders: float = 100.0, min_day_fraction: float = 0.5) -> DataFrame:
+                           prior_orders: float = 100.0) -> DataFrame:
     """Forecast orders per province and hour for the day after the last training day.
 
     Returns (province_code, forecast_day, hour, forecast_orders); ``hour`` is
@@ -56,15 +54,17 @@ def hourly_volume_forecast(rollup: DataFrame, train_until: str | None = None, le
     # The model reads only orders per (day, hour, province): a table of days x 24 x
     # provinces rows, persisted once so the log is parsed and rolled up once.
     hourly = regroup(rollup, ["day", "hour", "province_code"], ["total"]).persist()
-    days = complete_days(hourly, min_day_fraction, train_until).persist()
+    days = training_days(hourly, train_until).persist()
     target = days.where(F.col("recency") == 1).select(
         F.date_format(F.date_add(F.to_date("day", "yyyyMMdd"), 1), "yyyyMMdd").alias("forecast_day"),
         F.dayofweek(F.date_add(F.to_date("day", "yyyyMMdd"), 1)).alias("weekday"),
     )
 
-    # Weekday factor: mean orders of the target's weekday over the mean of all training days.
-    mean_day = days.select(F.avg("total")).scalar()
-    weekday_mean = days.groupBy("weekday").agg(F.avg("total").alias("weekday_mean"))
+    # Weekday factor: mean orders of the target's weekday over the mean of all training days. Days
+    # weigh as much as their orders, so a day with a few stragglers hardly counts.
+    weighted_mean = F.sum(F.col("total") * F.col("total")) / F.sum("total")
+    mean_day = days.select(weighted_mean).scalar()
+    weekday_mean = days.groupBy("weekday").agg(weighted_mean.alias("weekday_mean"))
     target = target.join(weekday_mean, "weekday", "left").select(
         "forecast_day", F.coalesce(F.col("weekday_mean") / mean_day, F.lit(1.0)).alias("weekday_factor")
     )

@@ -16,17 +16,24 @@ from rechargescope.operators.positions import processed_positions
 from rechargescope.operators.recharge import facts_of, message_outcomes, rejects_of
 from rechargescope.operators.parse import distinct_messages
 from rechargescope.operators.rollup import recharge_rollup
-from rechargescope.session import run_dir
+from rechargescope.session import configure, run_dir
 from rechargescope.sources.counter_store import CounterTable
 from rechargescope.sources.messages import read_archive_stream
 from rechargescope.sources.tables import TableFolder
 from rechargescope.streaming import monitor, totals
 
 LOG_FILE = "notify_log.parquet"
+FILES_PER_TRIGGER = 1000
 
 
-def _log_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return read_archive_stream(spark, folder, LOG_FILE, max_files_per_trigger=1)
+def _log_stream(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """The log as a file stream, whether it is one Parquet file or a folder of them."""
+    configure(spark)
+    path = TableFolder(spark, folder).path("notify_log")
+    some_file = spark.read.parquet(path).select("_metadata.file_path").first()
+    if some_file is None or some_file[0].rstrip("/").endswith(f"/{LOG_FILE}"):
+        return read_archive_stream(spark, folder, LOG_FILE, files_per_trigger)
+    return read_archive_stream(spark, path, max_files_per_trigger=files_per_trigger)
 
 
 def run_to_end(query) -> None:
@@ -37,12 +44,13 @@ def run_to_end(query) -> None:
         query.stop()
 
 
-def run_monitor(spark: SparkSession, folder: str, job: str, export_counters: bool = False) -> monitor.MonitorStore:
+def run_monitor(spark: SparkSession, folder: str, job: str, export_counters: bool = False,
+                files_per_trigger: int = FILES_PER_TRIGGER) -> monitor.MonitorStore:
     """Run the monitor on its 2-second trigger over the whole log; return where it stored its tables."""
     base = run_dir(spark, job)
     store = monitor.MonitorStore(f"{base}/store")
     query = monitor.start_monitor(
-        _log_stream(spark, folder), store, f"{base}/checkpoint", trigger=monitor.DEFAULT_TRIGGER,
+        _log_stream(spark, folder, files_per_trigger), store, f"{base}/checkpoint", trigger=monitor.DEFAULT_TRIGGER,
         export_counters=export_counters,
     )
     run_to_end(query)
@@ -65,15 +73,15 @@ def stream_counter_export(spark: SparkSession, folder: str) -> DataFrame:
     return CounterTable(spark, store.counters).current().select("key", "field", "value")
 
 
+def monitor_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Next offset per (topic, partition) that the monitor has recorded after its stored batches."""
+    return monitor.stored_positions(spark, run_monitor(spark, folder, "monitor_positions"))
+
+
 def _totals(spark: SparkSession, folder: str, job: str, duration: str, slide: str | None = None,
-            by_province: bool = False, watermark: str | None = None, measures=totals.MEASURES) -> DataFrame:
-    base = run_dir(spark, job)
-    query = totals.start_window_totals(
-        _log_stream(spark, folder), f"{base}/out", f"{base}/checkpoint", duration, slide, by_province,
-        watermark, list(measures), trigger=monitor.DEFAULT_TRIGGER,
-    )
-    run_to_end(query)
-    return totals.current_totals(spark, f"{base}/out", by_province, list(measures))
+            by_province: bool = False, measures=totals.MEASURES) -> DataFrame:
+    stored = monitor.stored_rollup(spark, run_monitor(spark, folder, job))
+    return totals.window_totals(stored, duration, slide, by_province, list(measures))
 
 
 def stream_totals_minute(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +98,9 @@ def stream_totals_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_totals_watermarked(spark: SparkSession, folder: str, delay: str = "10 minutes") -> DataFrame:
     """Minute totals with an event-time watermark: rows later than ``delay`` are dropped."""
-    return _totals(spark, folder, "stream_totals_watermarked", "1 minute", watermark=delay)
+    base = run_dir(spark, "stream_totals_watermarked")
+    run_to_end(totals.start_watermarked_totals(_log_stream(spark, folder), f"{base}/out", f"{base}/checkpoint", "1 minute", delay))
+    return totals.watermarked_totals(spark, f"{base}/out")
 
 
 def sliding_ten_minute_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,37 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rechargescope.functions.timecodes import wall_clock
-from rechargescope.schema import MESSAGE_KEY
-
-MESSAGE_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "value"]
-
-
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    Parsing JSON is the costly per-row step, and a log stored as a few large
-    row groups (or non-splittable files) would be parsed by a few tasks while
-    the other cores idle.  Only then are rows hashed on the message position
-    into one task per core; copies of a message then share a task, so the
-    later copy removal needs no second shuffle.  Fewer splits than cores
-    means at most about cores x ``spark.sql.files.maxPartitionBytes`` of
-    Parquet input, which bounds what even a heavily copied message can put on
-    one task.  (A round-robin spread would sort the raw rows first to stay
-    deterministic on retries, which costs more than it saves.)  A large table
-    already has many more splits than cores and is left alone, so no shuffle
-    is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *MESSAGE_KEY)
-    return df
+from rechargescope.session import configure
 
 
 class TableFolder:
-    """Reader for the monitor's tables below one folder."""
+    """Reader for the monitor's tables below one folder. It sets the session to UTC, in which log times are kept."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = configure(spark)
         self.folder = folder.rstrip("/")
 
     def path(self, name: str) -> str:
@@ -58,10 +35,9 @@ class TableFolder:
         message key is dropped, since the monitor never uses it.
         """
         log = self.table("notify_log")
-        messages = log.select(
+        return log.select(
             "topic", "kafka_partition", "kafka_offset", wall_clock(log["kafka_ts"]).alias("kafka_ts"), "value"
         )
-        return spread_narrow_scan(messages)
 
     def province_names(self) -> DataFrame:
         return self.table("province_names").select("province_code", "name")

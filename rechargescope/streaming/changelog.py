@@ -1,148 +1,38 @@
-"""Idempotent per-batch tables: the storage pattern of every streaming job here.
+"""Idempotent per-batch tables: each micro-batch replaces its own partition of a Parquet table.
 
-Each micro-batch writes its rows into its own ``batch_id`` partition with
-dynamic partition overwrite.  When a batch is replayed after a crash between
-its write and its checkpoint commit, Spark hands ``foreachBatch`` the same
-batch id and the same input, so the replay replaces that partition instead of
-adding to it.  Readers then either sum the per-batch deltas or take the latest
-row per key.
-
-A 2-second trigger makes 43,200 batches a day, so batches are grouped into
-segment folders (``segment=<batch_id // segment_batches>``) and finished
-segments are folded into a snapshot under ``_compacted/through=<segment>-<id>``.
-A reader lists the top folder only, then reads the newest complete snapshot
-and the segments after it: the files it touches stay bounded however long the
-stream runs.  Compaction writes a new folder per attempt and deletes nothing;
-an attempt without its ``_SUCCESS`` marker is never read, and a repeated
-compaction of the same segment yields the same rows.  Folders of compacted
-segments can be expired by the storage's retention rules.
+A batch that is replayed after a crash has the same id and the same input, so
+writing it again replaces its rows instead of adding to them.  Readers sum the
+batches' deltas or take the latest row per key.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Batches per segment folder: one hour of 2-second batches.  Keep it fixed for
-# the life of a store, since it decides which folder a replayed batch replaces.
-SEGMENT_BATCHES = 1800
-SNAPSHOTS = "_compacted"
-
-_SEGMENT = re.compile(r"^segment=(\d+)$")
-_SNAPSHOT = re.compile(r"^through=(\d+)-[0-9a-f]+$")
-
-
-def segment_of(batch_id: int, segment_batches: int = SEGMENT_BATCHES) -> int:
-    return batch_id // segment_batches
-
 
-def closes_segment(batch_id: int, segment_batches: int = SEGMENT_BATCHES) -> bool:
-    """True when ``batch_id`` is the last batch of its segment."""
-    return (batch_id + 1) % segment_batches == 0
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = (),
-                segment_batches: int = SEGMENT_BATCHES) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch's rows under ``batch_id``, replacing any earlier attempt of that batch."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .withColumn("updated_at", F.current_timestamp())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, "batch_id")
-        .parquet(f"{path}/segment={segment_of(batch_id, segment_batches)}")
-    )
+    df.withColumn("updated_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str, through_segment: int | None = None) -> DataFrame:
-    """The stored rows of a per-batch table: its newest snapshot and the batches after it.
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All stored rows of a per-batch table; a table that no batch has written yet reads as empty.
 
-    ``schema`` is a DDL string that includes ``batch_id``; partition columns
-    keep their declared types (a ``day`` such as ``20251103`` stays text) and a
-    table that no batch has written yet reads as empty.  ``through_segment``
-    stops at that segment.  The snapshot holds folded rows, so readers must
-    apply a fold that may be applied again (sum, latest, distinct, max).
+    ``schema`` is a DDL string that includes ``batch_id``.
     """
-    empty = spark.createDataFrame([], schema)
-    fs, root = _fs(spark, path)
-    if not fs.exists(root):
-        return empty
-    snapshot, segments = _live_parts(spark, path, through_segment)
-    parts = []
-    if snapshot is not None:
-        parts.append(spark.read.schema(schema).parquet(snapshot))
-    if segments:
-        rows = spark.read.schema(schema).option("basePath", path).parquet(*segments)
-        parts.append(rows.drop("segment"))
-    out = empty
-    for part in parts:
-        out = out.unionByName(part)
-    return out
-
-
-def compact(spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame],
-            through_segment: int, partition_by: Sequence[str] = ()) -> str:
-    """Fold every stored batch up to ``through_segment`` into a new snapshot; return its folder.
-
-    ``fold`` must keep ``schema``'s columns and give the same rows when applied
-    to its own output together with later batches.
-    """
-    rows = read_batches(spark, path, schema, through_segment)
-    target = f"{path}/{SNAPSHOTS}/through={through_segment}-{uuid.uuid4().hex[:12]}"
-    fold(rows).write.partitionBy(*partition_by).parquet(target)
-    return target
-
-
-def latest_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fold of an update-mode changelog: the whole row of the highest ``batch_id`` per key."""
-    others = [c for c in changes.columns if c not in keys]
-    latest = F.max_by(F.struct(*others), F.col("batch_id")).alias("_latest")
-    return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others])
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The row of the highest ``batch_id`` per key: the current state of an update-mode changelog."""
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
     return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def _children(fs, folder) -> list[str]:
-    if not fs.exists(folder):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(folder) if status.isDirectory()]
-
-
-def _live_parts(spark: SparkSession, path: str, through_segment: int | None) -> tuple[str | None, list[str]]:
-    """The newest complete snapshot within ``through_segment`` and the segment folders after it."""
-    fs, root = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    snapshot, covered = None, -1
-    snapshots_dir = jvm.org.apache.hadoop.fs.Path(root, SNAPSHOTS)
-    candidates = []
-    for name in _children(fs, snapshots_dir):
-        match = _SNAPSHOT.match(name)
-        if match and (through_segment is None or int(match.group(1)) <= through_segment):
-            candidates.append((int(match.group(1)), name))
-    for seg, name in sorted(candidates, reverse=True):
-        folder = jvm.org.apache.hadoop.fs.Path(snapshots_dir, name)
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
-            snapshot, covered = folder.toString(), seg
-            break
-    segments = []
-    for name in _children(fs, root):
-        match = _SEGMENT.match(name)
-        if match:
-            seg = int(match.group(1))
-            if seg > covered and (through_segment is None or seg <= through_segment):
-                segments.append((seg, f"{path}/{name}"))
-    return snapshot, [p for _, p in sorted(segments)]

@@ -1,26 +1,22 @@
 """The streaming monitor: one pass over the message stream feeds every report.
 
-Messages are classified (parse, quarantine reason, fact columns) before the
-copy filter, and the raw value is kept only for rejected messages, so the
-filter's shuffle carries narrow typed rows.  Copies of a message position are
-equal, so filtering copies after classifying gives the same rows.
-
 Per micro-batch (``foreachBatch``):
 
-1. cache the batch's classified messages,
-2. store the batch's rollup per (minute, province), partitioned by day,
-3. store the batch's rejected messages in the quarantine table,
-4. optionally write the touched counters' absolute totals to a counter sink,
-5. record the batch's read positions.
+1. classify the batch's messages, without those that earlier batches hold,
+2. store the batch's rollup per (minute, province) and its rejected messages,
+3. optionally write the touched counters' absolute totals to a counter table
+   and a counter store,
+4. record the offsets that the batch has processed, last of all.
 
-All stores are keyed by batch id (see ``changelog``), so a restart resumes
-from the checkpoint and a replayed batch replaces its own output.  No
-streaming state is kept beyond the copy filter, so late rows always update
-their original minute, however late.
+All tables are keyed by batch id (see ``changelog``), so a restart resumes from
+the checkpoint and a replayed batch replaces its own output.  Nothing is ever
+dropped for lateness, and totals per event-time window are sums of the stored
+minutes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,37 +26,29 @@ from pyspark.sql.streaming import StreamingQuery
 from rechargescope.operators.counters import counter_rows
 from rechargescope.operators.parse import distinct_messages
 from rechargescope.operators.recharge import facts_of, message_outcomes, rejects_of
-from rechargescope.operators.rollup import measure_sums, recharge_rollup, regroup
+from rechargescope.operators.rollup import recharge_rollup, regroup
 from rechargescope.schema import FACT_COLUMNS, MESSAGE_KEY
-from rechargescope.sources.counter_store import CounterTable
-from rechargescope.streaming.changelog import (
-    SEGMENT_BATCHES, closes_segment, compact, read_batches, segment_of, write_batch,
-)
-from rechargescope.streaming.source import DEFAULT_COPY_HORIZON, drop_copies
+from rechargescope.sources.counter_store import CounterTable, export_counters as export_to_store
+from rechargescope.streaming.changelog import read_batches, write_batch
+from rechargescope.streaming.positions import next_offsets, ranges_before, store_ranges, unread
 
 DEFAULT_TRIGGER = "2 seconds"
 
 ROLLUP_SCHEMA = (
     "minute string, province_code string, total long, succ long, money decimal(28,2), timer long, "
-    "updated_at timestamp, day string, batch_id long"
+    "day string, hour string, updated_at timestamp, batch_id long"
 )
 QUARANTINE_SCHEMA = (
     "topic string, kafka_partition int, kafka_offset long, value string, reason string, "
     "updated_at timestamp, batch_id long"
 )
-POSITIONS_SCHEMA = "topic string, kafka_partition int, next_offset long, updated_at timestamp, batch_id long"
 
 
 @dataclass(frozen=True)
 class MonitorStore:
-    """Folders of the monitor's tables below one root.
-
-    ``segment_batches`` is how many batches share a segment folder before
-    they are compacted; it must stay the same for the life of the store.
-    """
+    """Folders of the monitor's tables below one root."""
 
     root: str
-    segment_batches: int = SEGMENT_BATCHES
 
     @property
     def rollup(self) -> str:
@@ -88,53 +76,23 @@ def classified_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def process_batch(batch: DataFrame, batch_id: int, store: MonitorStore, export_counters: bool = False) -> None:
-    """Store one micro-batch of classified messages: rollup, rejects, counters and positions."""
+def process_batch(batch: DataFrame, batch_id: int, store: MonitorStore, export_counters: bool = False,
+                  counter_client: Callable[[], object] | None = None) -> None:
+    """Store one micro-batch of messages: rollup, rejects, counters and, once these are stored, positions."""
     spark = batch.sparkSession
-    outcomes = batch
-    outcomes.persist()
+    done = ranges_before(spark, store.positions, batch_id)
+    outcomes = classified_messages(unread(batch, done)).persist()
     try:
-        seg = store.segment_batches
-        rollup = recharge_rollup(distinct_messages(facts_of(outcomes)))
-        write_batch(rollup.drop("hour"), store.rollup, batch_id, partition_by=["day"], segment_batches=seg)
-        write_batch(distinct_messages(rejects_of(outcomes)), store.quarantine, batch_id, segment_batches=seg)
-        if export_counters:
-            write_touched_counters(spark, store, rollup, batch_id)
-        positions = outcomes.groupBy("topic", "kafka_partition").agg(
-            (F.max("kafka_offset") + 1).alias("next_offset")
-        )
-        write_batch(positions, store.positions, batch_id, segment_batches=seg)
+        write_batch(recharge_rollup(distinct_messages(facts_of(outcomes))), store.rollup, batch_id)
+        write_batch(distinct_messages(rejects_of(outcomes)), store.quarantine, batch_id)
+        if export_counters or counter_client:
+            rows = touched_counters(spark, store, batch_id)
+            CounterTable(spark, store.counters).write(rows, batch_id)
+            if counter_client:
+                export_to_store(rows, counter_client)
+        store_ranges(outcomes, done, store.positions, batch_id)
     finally:
         outcomes.unpersist()
-    if closes_segment(batch_id, store.segment_batches):
-        compact_store(spark, store, segment_of(batch_id, store.segment_batches), export_counters)
-
-
-def _fold_rollup(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("day", "minute", "province_code").agg(
-        *measure_sums(), F.max("updated_at").alias("updated_at"), F.max("batch_id").alias("batch_id")
-    )
-
-
-def _fold_positions(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("topic", "kafka_partition").agg(
-        F.max("next_offset").alias("next_offset"), F.max("updated_at").alias("updated_at"),
-        F.max("batch_id").alias("batch_id"),
-    )
-
-
-def compact_store(spark: SparkSession, store: MonitorStore, through_segment: int, counters: bool = False) -> None:
-    """Fold the finished segments of every monitor table into snapshots.
-
-    Run when a batch closes its segment, after the batch is stored; a replay
-    of that batch compacts again to the same rows.
-    """
-    compact(spark, store.rollup, ROLLUP_SCHEMA, _fold_rollup, through_segment, partition_by=["day"])
-    compact(spark, store.quarantine, QUARANTINE_SCHEMA, lambda rows: rows.dropDuplicates(list(MESSAGE_KEY)),
-            through_segment)
-    compact(spark, store.positions, POSITIONS_SCHEMA, _fold_positions, through_segment)
-    if counters:
-        CounterTable(spark, store.counters, store.segment_batches).compact(through_segment)
 
 
 def touched_keys(batch_rollup: DataFrame) -> DataFrame:
@@ -149,31 +107,24 @@ def touched_keys(batch_rollup: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def write_touched_counters(spark: SparkSession, store: MonitorStore, batch_rollup: DataFrame, batch_id: int) -> None:
-    """Write the absolute totals of every counter key this batch touched.
+def touched_counters(spark: SparkSession, store: MonitorStore, batch_id: int) -> DataFrame:
+    """Absolute totals of every counter key that the stored batch touched.
 
-    The stored rollup is read for the touched days only (partition pruning on
-    ``day``), summed over all batches up to this one and reshaped into counter
-    rows; a P- key is written whole, since any province refreshes it.
-    Writing the rows again leaves the same values.
+    The stored rollup is summed for the touched days over all batches up to
+    this one; a P- key is taken whole, since any province refreshes it.
     """
-    days = batch_rollup.select("day").distinct()
-    stored = stored_rollup_upto(spark, store, batch_id).join(days, "day", "left_semi")
-    rows = counter_rows(stored).join(touched_keys(batch_rollup), "key", "left_semi")
-    CounterTable(spark, store.counters, store.segment_batches).write(rows, batch_id)
+    own = read_batches(spark, store.rollup, ROLLUP_SCHEMA).where(F.col("batch_id") == batch_id)
+    totals = stored_rollup_upto(spark, store, batch_id).join(own.select("day").distinct(), "day", "left_semi")
+    return counter_rows(totals).join(touched_keys(own), "key", "left_semi")
 
 
 def stored_rollup_upto(spark: SparkSession, store: MonitorStore, batch_id: int | None = None) -> DataFrame:
     """The accumulated rollup: per-batch deltas summed per (minute, province)."""
-    if batch_id is None:
-        deltas = read_batches(spark, store.rollup, ROLLUP_SCHEMA)
-    else:
-        deltas = read_batches(spark, store.rollup, ROLLUP_SCHEMA, segment_of(batch_id, store.segment_batches))
+    deltas = read_batches(spark, store.rollup, ROLLUP_SCHEMA)
+    if batch_id is not None:
         deltas = deltas.where(F.col("batch_id") <= batch_id)
-    summed = regroup(
-        deltas.withColumn("hour", F.substring("minute", 1, 10)), ["day", "hour", "minute", "province_code"]
-    )
-    return summed.select("day", "hour", "minute", "province_code", "total", "succ", "money", "timer")
+    return regroup(deltas, ["day", "hour", "minute", "province_code"]).select(
+        "day", "hour", "minute", "province_code", "total", "succ", "money", "timer")
 
 
 def stored_rollup(spark: SparkSession, store: MonitorStore) -> DataFrame:
@@ -188,27 +139,23 @@ def stored_quarantine(spark: SparkSession, store: MonitorStore) -> DataFrame:
 
 def stored_positions(spark: SparkSession, store: MonitorStore) -> DataFrame:
     """Next offset to read per partition after the stored batches."""
-    rows = read_batches(spark, store.positions, POSITIONS_SCHEMA)
-    return rows.groupBy("topic", "kafka_partition").agg(F.max("next_offset").alias("next_offset"))
+    return next_offsets(spark, store.positions)
 
 
 def start_monitor(messages: DataFrame, store: MonitorStore, checkpoint: str, trigger: str = DEFAULT_TRIGGER,
                   available_now: bool = False, export_counters: bool = False,
-                  copy_horizon: str | None = DEFAULT_COPY_HORIZON, query_name: str | None = None) -> StreamingQuery:
+                  counter_client: Callable[[], object] | None = None, query_name: str | None = None) -> StreamingQuery:
     """Start the monitor over a message stream; resumes from ``checkpoint`` when it exists.
 
-    ``trigger`` is the micro-batch interval (2 seconds by default);
-    ``available_now`` processes what is available and stops, for backfills and
-    tests.  ``copy_horizon=None`` skips the copy filter for sources that
-    deliver each offset once.
+    ``trigger`` is the micro-batch interval; ``available_now`` processes what
+    is available and stops.  ``counter_client`` builds a client of a counter
+    store that every batch then writes to.
     """
-    classified = classified_messages(messages)
-    stream = drop_copies(classified, copy_horizon) if copy_horizon else classified
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, store, export_counters)
+        process_batch(batch, batch_id, store, export_counters, counter_client)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)

@@ -7,6 +7,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rechargescope.operators import counters
@@ -14,7 +15,8 @@ from rechargescope.operators.recharge import recharge_facts
 from rechargescope.operators.rollup import recharge_rollup
 from rechargescope.sources.counter_store import CounterTable
 from rechargescope.sources.messages import read_archive_stream
-from rechargescope.streaming import changelog, monitor, totals
+from rechargescope.sources.tables import TableFolder
+from rechargescope.streaming import monitor, totals
 from tests.builders import GOLDEN_LINES, golden_messages, messages
 from tests.compare import normalized
 
@@ -61,19 +63,17 @@ def test_accumulation_late_row_and_restart(spark, scratch):
     assert normalized(monitor.stored_rollup(spark, store).collect()) == normalized(expected.collect())
 
 
-@pytest.mark.parametrize("segment_batches", [changelog.SEGMENT_BATCHES, 2])
-def test_crash_between_write_and_commit_counts_once(spark, scratch, monkeypatch, segment_batches):
-    # With two batches per segment, the crash comes after batch 1 closed segment 0 and was compacted.
+def test_crash_between_write_and_commit_counts_once(spark, scratch, monkeypatch):
     archive, ck = f"{scratch}/archive", f"{scratch}/ck"
-    store = monitor.MonitorStore(f"{scratch}/store", segment_batches)
+    store = monitor.MonitorStore(f"{scratch}/store")
     os.makedirs(archive)
     for i, part in enumerate(golden_batches(spark)):
         write_archive_file(spark, archive, f"part-{i}", part)
     original = monitor.process_batch
     state = {"crashed": False}
 
-    def crash_after_second_write(batch, batch_id, store_, export_counters=False):
-        original(batch, batch_id, store_, export_counters)
+    def crash_after_second_write(batch, batch_id, *rest):
+        original(batch, batch_id, *rest)
         if batch_id == 1 and not state["crashed"]:
             state["crashed"] = True
             raise RuntimeError("injected crash after the batch's write, before its commit")
@@ -87,10 +87,9 @@ def test_crash_between_write_and_commit_counts_once(spark, scratch, monkeypatch,
     assert normalized(monitor.stored_rollup(spark, store).collect()) == normalized(expected.collect())
 
 
-@pytest.mark.parametrize("segment_batches", [changelog.SEGMENT_BATCHES, 2])
-def test_quarantine_and_counter_export(spark, scratch, segment_batches):
+def test_quarantine_and_counter_export(spark, scratch):
     archive, ck = f"{scratch}/archive", f"{scratch}/ck"
-    store = monitor.MonitorStore(f"{scratch}/store", segment_batches)
+    store = monitor.MonitorStore(f"{scratch}/store")
     os.makedirs(archive)
     # Made-up broken messages: JSON null and a non-numeric fee.
     bad = messages(spark, ["null", GOLDEN_LINES[0].replace('"chargefee":"1000"', '"chargefee":"abc"')], first_offset=500)
@@ -113,66 +112,70 @@ def test_quarantine_and_counter_export(spark, scratch, segment_batches):
     got_positions = {(r["topic"], r["kafka_partition"], r["next_offset"]) for r in
                      monitor.stored_positions(spark, store).collect()}
     assert got_positions == want_positions
-    compacted = os.path.isdir(os.path.join(store.rollup, changelog.SNAPSHOTS))
-    assert compacted == (segment_batches == 2)
 
 
-@pytest.mark.parametrize("duration,slide,by_province,segment_batches", [
-    ("1 minute", None, False, changelog.SEGMENT_BATCHES), ("1 hour", None, True, 2),
-    ("1 day", None, False, changelog.SEGMENT_BATCHES), ("10 minutes", "1 minute", False, 2),
+@pytest.mark.parametrize("duration,slide,by_province", [
+    ("1 minute", None, False), ("1 hour", None, True), ("1 day", None, False), ("10 minutes", "1 minute", False),
 ])
-def test_window_totals_stream_equals_batch(spark, scratch, duration, slide, by_province, segment_batches):
-    archive = f"{scratch}/archive"
-    os.makedirs(archive)
-    for i, part in enumerate(golden_batches(spark)):
-        write_archive_file(spark, archive, f"part-{i}", part)
-    stream = read_archive_stream(spark, archive, "*.parquet", max_files_per_trigger=1)
-    q = totals.start_window_totals(stream, f"{scratch}/out", f"{scratch}/ck", duration, slide, by_province,
-                                   available_now=True, segment_batches=segment_batches)
-    q.awaitTermination()
-    got = totals.current_totals(spark, f"{scratch}/out", by_province)
-    facts = totals.fact_stream(golden_messages(spark).dropDuplicates(["topic", "kafka_partition", "kafka_offset"]),
-                               copy_horizon=None)
-    want = totals.window_totals(facts, duration, slide, by_province)
-    assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
+def test_window_totals_of_facts(spark, duration, slide, by_province):
+    got = totals.window_totals(recharge_rollup(recharge_facts(golden_messages(spark))), duration, slide, by_province)
+    rows = got.collect()
+    assert sum(r["total"] for r in rows) == golden_fact_count(spark) * (10 if slide else 1)
     if duration == "1 day":
-        days = {r["window_start"]: (r["total"], r["money"]) for r in got.collect()}
+        days = {r["window_start"]: (r["total"], r["money"]) for r in rows}
         assert days[dt.datetime(2017, 4, 12)] == (7, Decimal("7500.50"))
 
 
-SUM_SCHEMA = "k string, v long, updated_at timestamp, batch_id long"
+def golden_fact_count(spark):
+    return recharge_facts(golden_messages(spark)).count()
 
 
-def sum_fold(rows):
-    return rows.groupBy("k").agg(F.sum("v").alias("v"), F.max("updated_at").alias("updated_at"),
-                                 F.max("batch_id").alias("batch_id"))
-
+@pytest.mark.parametrize("split", ["partition", "offsets", "copies"])
+def test_stream_equals_batch_however_the_log_is_split(spark, small_tables, scratch, split):
+    from rechargescope.operators.recharge import rejected_records
+    from rechargescope.plans import stream_jobs
+
+    log = spark.read.parquet(f"{small_tables}/notify_log.parquet")
+    if split == "partition":
+        parts = [log.where(F.pmod(F.hash("topic", "kafka_partition"), F.lit(3)) == i) for i in range(3)]
+    elif split == "offsets":
+        rank = F.percent_rank().over(Window.partitionBy("topic", "kafka_partition").orderBy("kafka_offset"))
+        ranked = log.withColumn("part", F.floor(rank * 2.99))
+        parts = [ranked.where(F.col("part") == i).drop("part") for i in range(3)]
+    else:
+        parts = [log, log.where("kafka_offset % 7 = 0")]
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/notify_log.parquet")
+    store = stream_jobs.run_monitor(spark, scratch, "test_split", files_per_trigger=1)
+    messages_ = TableFolder(spark, small_tables).notify_log()
+    assert normalized(monitor.stored_rollup(spark, store).collect()) == normalized(recharge_rollup(recharge_facts(messages_)).collect())
+    got = monitor.stored_quarantine(spark, store)
+    assert normalized(got.collect()) == normalized(rejected_records(messages_).select(*got.columns).collect())
+    ends = log.groupBy("topic", "kafka_partition").agg((F.max("kafka_offset") + 1).alias("next_offset"))
+    assert normalized(monitor.stored_positions(spark, store).collect()) == normalized(ends.collect())
+
+
+def test_watermark_drops_late_rows_only_there(spark, scratch):
+    """A request two hours behind the newest one misses the watermarked totals."""
+    archive = f"{scratch}/archive"
+    os.makedirs(archive)
+    late, new = GOLDEN_LINES[0], GOLDEN_LINES[0].replace("2017041203", "2017041206")
+    write_archive_file(spark, archive, "part-0", messages(spark, [new]))
+    write_archive_file(spark, archive, "part-1", messages(spark, [new], first_offset=200))
+    write_archive_file(spark, archive, "part-2", messages(spark, [late], first_offset=300))
+    stream = read_archive_stream(spark, archive, "*.parquet", max_files_per_trigger=1)
+    totals.start_watermarked_totals(stream, f"{scratch}/out", f"{scratch}/ck", "1 minute", "10 minutes", available_now=True).awaitTermination()
+    assert [r["total"] for r in totals.watermarked_totals(spark, f"{scratch}/out").collect()] == [2]
 
-def stored_sums(spark, path):
-    return {r["k"]: r["v"] for r in sum_fold(changelog.read_batches(spark, path, SUM_SCHEMA)).collect()}
 
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_tables):
+    from rechargescope.plans import report_jobs, stream_jobs
 
-def test_changelog_compaction_keeps_every_batch_once(spark, scratch):
-    path = f"{scratch}/sums"
-    assert stored_sums(spark, path) == {}
-    for batch_id in range(5):
-        rows = spark.createDataFrame([("a", 1), ("b", batch_id)], "k string, v long")
-        changelog.write_batch(rows, path, batch_id, segment_batches=2)
-        if changelog.closes_segment(batch_id, 2):
-            changelog.compact(spark, path, SUM_SCHEMA, sum_fold, changelog.segment_of(batch_id, 2))
-    assert stored_sums(spark, path) == {"a": 5, "b": 10}
-    # Compacting a segment again, and an attempt that never finished, change nothing.
-    changelog.compact(spark, path, SUM_SCHEMA, sum_fold, 1)
-    unfinished = f"{path}/{changelog.SNAPSHOTS}/through=2-0123456789ab"
-    spark.createDataFrame([("a", 1000, None, 4)], SUM_SCHEMA).write.parquet(unfinished)
-    os.remove(os.path.join(unfinished, "_SUCCESS"))
-    assert stored_sums(spark, path) == {"a": 5, "b": 10}
-    # A replayed batch of a compacted segment does not count twice.
-    changelog.write_batch(spark.createDataFrame([("a", 1), ("b", 3)], "k string, v long"), path, 3, segment_batches=2)
-    changelog.compact(spark, path, SUM_SCHEMA, sum_fold, 1)
-    assert stored_sums(spark, path) == {"a": 5, "b": 10}
-    first_two = sum_fold(changelog.read_batches(spark, path, SUM_SCHEMA, through_segment=0)).collect()
-    assert {r["k"]: r["v"] for r in first_two} == {"a": 2, "b": 1}
+    jobs = [report_jobs.late_arrivals, report_jobs.live_counters, stream_jobs.stream_totals_day]
+    want = [normalized(job(spark, small_tables).collect()) for job in jobs]
+    for job, rows in zip(jobs, want, strict=True):
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+        assert normalized(job(spark, small_tables).collect()) == rows
 
 
 def expiry_facts(spark, writes):
