@@ -5,15 +5,13 @@ A multiplicative seasonal model fitted on the rollup:
     forecast(p, h) = level(p) * weekday_factor(weekday of the target day) * hour_share(p, h)
 
 * ``level(p)``: the province's mean daily orders over the last ``level_days``
-  complete training days,
+  training days,
 * ``weekday_factor(d)``: network mean orders on weekday ``d`` over the mean of
-  all complete days,
+  all days, each day weighted by its own orders,
 * ``hour_share(p, h)``: the province's share of its orders falling in hour
   ``h`` of the day, shrunk toward the network's share by ``prior_orders``
   pseudo-orders so small provinces get a stable profile.
 
-A day is *complete* when it holds at least ``min_day_fraction`` of the median
-daily orders, which leaves out the thin straggler days at the edges of a log.
 Every input is an aggregate of the rollup (per day, per province and hour), so
 the model never touches individual facts.  The day-level windows below run
 over one row per day.
@@ -26,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rechargescope.operators.rollup import regroup
+from rechargescope.session import stored
 
 HOURS_PER_DAY = 24
 
@@ -52,9 +51,9 @@ def hourly_volume_forecast(rollup: DataFrame, train_until: str | None = None, le
     ``yyyyMMddHH`` of the forecast day.
     """
     # The model reads only orders per (day, hour, province): a table of days x 24 x
-    # provinces rows, persisted once so the log is parsed and rolled up once.
-    hourly = regroup(rollup, ["day", "hour", "province_code"], ["total"]).persist()
-    days = training_days(hourly, train_until).persist()
+    # provinces rows, stored once so the log is parsed and rolled up once.
+    hourly = stored(regroup(rollup, ["day", "hour", "province_code"], ["total"]), "hourly_orders")
+    days = training_days(hourly, train_until)
     target = days.where(F.col("recency") == 1).select(
         F.date_format(F.date_add(F.to_date("day", "yyyyMMdd"), 1), "yyyyMMdd").alias("forecast_day"),
         F.dayofweek(F.date_add(F.to_date("day", "yyyyMMdd"), 1)).alias("weekday"),

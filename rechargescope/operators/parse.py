@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rechargescope.schema import LOG_FIELDS, MESSAGE_KEY, PARSE_SCHEMA
+from rechargescope.schema import LOG_FIELDS, MESSAGE_KEY, NOTIFICATION_SCHEMA
 
 # Strict JSON: no single quotes, no raw control characters inside strings, no
-# NaN or Infinity.  A value that is not one JSON object lands in
-# _corrupt_record; a blank value parses to a null struct, so both are checked.
+# NaN or Infinity.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
@@ -18,9 +18,22 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
-# The reader stops after the first complete value, so text after the closing
-# brace is checked separately: only JSON whitespace may follow it.
-JSON_WHITESPACE = " \t\n\r"
+# The reader stops after the first complete value.  A value is therefore read as
+# the only element of a list that another member follows: text after the closing
+# brace breaks the list or hides that member.
+ENVELOPE = ('{"messages":[', '],"complete":"yes"}')
+ENVELOPE_SCHEMA = T.StructType([
+    T.StructField("messages", T.ArrayType(NOTIFICATION_SCHEMA)),
+    T.StructField("complete", T.StringType()),
+    T.StructField("_corrupt_record", T.StringType()),
+])
+
+# A member that the monitor reads, followed by a JSON number.  The reader would
+# write the number anew (4999.60 as 4999.6), so it is quoted before parsing.
+NUMERIC_MEMBER = (
+    r'("(?:' + "|".join(LOG_FIELDS) + r')"[ \t\n\r]*:[ \t\n\r]*)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\n\r,}])"
+)
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -48,17 +61,21 @@ def parse_fields(messages: DataFrame) -> DataFrame:
     Member names are case-sensitive.  Rows are not deduplicated here, so the
     parse runs map-side and only narrow columns need to travel afterwards.
     """
-    parsed = F.from_json(F.col("value"), PARSE_SCHEMA, JSON_OPTIONS)
+    before, after = ENVELOPE
+    quoted = F.regexp_replace("value", NUMERIC_MEMBER, '$1"$2"')
+    parsed = F.from_json(F.concat(F.lit(before), quoted, F.lit(after)), ENVELOPE_SCHEMA, JSON_OPTIONS)
     with_json = messages.withColumn("_json", parsed)
+    notification = F.get(F.col("_json.messages"), F.lit(0))
     is_object = (
-        F.col("_json").isNotNull()
-        & F.col("_json._corrupt_record").isNull()
-        & F.rtrim(F.col("value"), F.lit(JSON_WHITESPACE)).endswith("}")
+        F.col("_json._corrupt_record").isNull()
+        & (F.col("_json.complete") == F.lit("yes"))
+        & (F.size("_json.messages") == 1)
+        & notification.isNotNull()
     )
     return with_json.select(
         *[F.col(c) for c in messages.columns],
         F.coalesce(is_object, F.lit(False)).alias("is_object"),
-        *[F.when(is_object, F.col("_json")[name]).alias(name) for name in LOG_FIELDS],
+        *[F.when(is_object, notification[name]).alias(name) for name in LOG_FIELDS],
     )
 
 

@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rechargescope.operators import aggregates as agg
+from rechargescope.operators.parse import distinct_messages, parse_fields
 from rechargescope.operators.parse import parse_log as parse_log_op
+from rechargescope.operators.recharge import evaluate_once
 from rechargescope.operators.recharge import filter_recharge as filter_recharge_op
 from rechargescope.operators.recharge import recharge_facts as recharge_facts_op
 from rechargescope.operators.recharge import rejected_records as rejected_records_op
 from rechargescope.operators.rollup import rollup_messages
-from rechargescope.session import broadcast_if_small
+from rechargescope.schema import MESSAGE_KEY
+from rechargescope.session import broadcast_if_small, stored
 from rechargescope.sources.tables import TableFolder
 
 
@@ -36,9 +39,8 @@ def parse_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_recharge(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct recharge notifications among parsed messages."""
-    return filter_recharge_op(parse_log(spark, folder)).select(
-        "topic", "kafka_partition", "kafka_offset", "serviceName"
-    )
+    parsed = parse_fields(TableFolder(spark, folder).notify_log().select(*MESSAGE_KEY, "value"))
+    return distinct_messages(filter_recharge_op(evaluate_once(parsed.select(*MESSAGE_KEY, "serviceName"))))
 
 
 def recharge_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +48,8 @@ def recharge_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
-    return rejected_records_op(TableFolder(spark, folder).notify_log())
+    """Write every unusable message with its reason to a quarantine table; return the table."""
+    return stored(rejected_records_op(TableFolder(spark, folder).notify_log()), "quarantine")
 
 
 def recharge_rollup(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rechargescope.operators import analytics, counters, forecast, positions, quality, reports
 from rechargescope.operators.recharge import recharge_facts, rejected_records
 from rechargescope.operators.rollup import rollup_messages
+from rechargescope.plans.stream_jobs import backfill
 from rechargescope.schema import DEFAULT_TOPICS, MESSAGE_KEY
-from rechargescope.session import broadcast_if_small
+from rechargescope.session import broadcast_if_small, run_dir, stored
+from rechargescope.sources.counter_store import CounterTable, export_counters
 from rechargescope.sources.messages import retained_messages
 from rechargescope.sources.tables import TableFolder
 
@@ -62,16 +65,32 @@ def day_minute_series(spark: SparkSession, folder: str) -> DataFrame:
 # --- counter store -------------------------------------------------------------------
 
 
-def counter_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """The log's totals in the counter-store layout, as absolute values."""
-    return counters.counter_rows(_rollup(TableFolder(spark, folder)))
+def counter_sync(spark: SparkSession, folder: str, store: str | None = None,
+                 client: Callable[[], object] | None = None) -> DataFrame:
+    """Write the log's totals into a counter table as absolute values that expire in 48 hours; return the table.
+
+    ``store`` is the table's folder, a fresh one by default.  Writing again
+    replaces the values.  ``client`` builds a client of a hash store, which
+    then gets the same values and expiry.
+    """
+    table = CounterTable(spark, store or run_dir(spark, "counter_sync"))
+    table.write(counters.counter_rows(_rollup(TableFolder(spark, folder))), 0)
+    rows = table.current().select("key", "field", "value")
+    if client:
+        export_counters(rows, client)
+    return rows
 
 
-def counter_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The dumped counter store after adding the log's increments."""
+def counter_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Add the log's increments to the dumped counter store and write the result; return it.
+
+    Keys that the log touches expire 48 hours from now, others as in the dump.
+    """
     tables = TableFolder(spark, folder)
-    increments = counters.counter_rows(_rollup(tables))
-    return counters.merge_counters(tables.counter_dump(), increments)
+    increments = stored(counters.counter_rows(_rollup(tables)), "counter_increments")
+    table = CounterTable(spark, store or run_dir(spark, "counter_merge"))
+    table.write(counters.merge_counter_store(tables.counter_dump(), increments), 0)
+    return table.current().select("key", "field", "value")
 
 
 def counter_lookup(spark: SparkSession, folder: str, key: str | None = None, field: str | None = None,
@@ -108,9 +127,13 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def commit_positions(spark: SparkSession, folder: str, group: str = positions.DEFAULT_GROUP) -> DataFrame:
+    """Process the whole log, then save the group's positions behind it; return the table of all positions.
+
+    The positions are written only once the log's rollup and rejects are stored.
+    """
     tables = TableFolder(spark, folder)
-    done = positions.processed_positions(tables.notify_log(), group)
-    return positions.upsert_positions(tables.stream_offset(), done)
+    done = backfill(tables.notify_log(), run_dir(spark, "commit_positions"), group=group)
+    return stored(positions.upsert_positions(tables.stream_offset(), done), "stream_offset")
 
 
 # --- quality -------------------------------------------------------------------------
@@ -126,10 +149,7 @@ def input_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_requests(spark: SparkSession, folder: str) -> DataFrame:
-    facts = recharge_facts(
-        TableFolder(spark, folder).notify_log(), keep=["kafka_ts", "value"], columns=[*MESSAGE_KEY, "request_id"]
-    )
-    return quality.duplicate_requests(facts)
+    return quality.duplicate_requests(TableFolder(spark, folder).notify_log())
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,10 +92,11 @@ COUNTER_SYNC_SQL = FACTS_CTE + _COUNTERS + "SELECT key, field, value FROM counte
 
 COUNTER_MERGE_SQL = FACTS_CTE + _COUNTERS + """
 SELECT coalesce(d.key, c.key) AS key, coalesce(d.field, c.field) AS field,
-    CASE WHEN c.value IS NULL THEN d.value
-         WHEN c.field = 'money' AND NOT starts_with(c.key, 'P-') THEN
-             (coalesce(round(TRY_CAST(d.value AS DECIMAL(38, 10)), 2), 0) + c.value::DECIMAL(38, 2))::DECIMAL(28, 2)::VARCHAR
-         ELSE (coalesce(TRY_CAST(d.value AS DECIMAL(38, 10)), 0) + c.value::DECIMAL(38, 2))::BIGINT::VARCHAR
+    CASE WHEN c.value IS NULL AND (left(d.key, 2) NOT IN ('A-', 'P-', 'C-', 'B-') OR TRY_CAST(d.value AS DECIMAL(38, 10)) IS NULL)
+             THEN d.value
+         WHEN coalesce(d.field, c.field) = 'money' AND NOT starts_with(coalesce(d.key, c.key), 'P-') THEN
+             (coalesce(round(TRY_CAST(d.value AS DECIMAL(38, 10)), 2), 0) + coalesce(c.value::DECIMAL(38, 2), 0))::DECIMAL(28, 2)::VARCHAR
+         ELSE (coalesce(TRY_CAST(d.value AS DECIMAL(38, 10)), 0) + coalesce(c.value::DECIMAL(38, 2), 0))::BIGINT::VARCHAR
     END AS value
 FROM (SELECT key, field, value FROM counter_dump) d
 FULL OUTER JOIN counters c ON d.key = c.key AND d.field = c.field

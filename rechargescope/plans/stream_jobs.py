@@ -12,15 +12,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rechargescope.operators.positions import processed_positions
-from rechargescope.operators.recharge import facts_of, message_outcomes, rejects_of
 from rechargescope.operators.parse import distinct_messages
-from rechargescope.operators.rollup import recharge_rollup
-from rechargescope.session import configure, run_dir
+from rechargescope.operators.positions import DEFAULT_GROUP, processed_positions
+from rechargescope.operators.recharge import ROLLUP_INPUT, facts_of, rejects_of
+from rechargescope.operators.rollup import recharge_rollup, regroup
+from rechargescope.schema import ROLLUP_COLUMNS
+from rechargescope.session import configure, lasting_dir, run_dir, stored
 from rechargescope.sources.counter_store import CounterTable
 from rechargescope.sources.messages import read_archive_stream
 from rechargescope.sources.tables import TableFolder
 from rechargescope.streaming import monitor, totals
+from rechargescope.streaming.positions import ranges_before, store_ranges, unread
 
 LOG_FILE = "notify_log.parquet"
 FILES_PER_TRIGGER = 1000
@@ -112,38 +114,38 @@ def sliding_ten_minute_totals(spark: SparkSession, folder: str) -> DataFrame:
 # --- batch backfill ------------------------------------------------------------------
 
 
-def backfill(messages: DataFrame, root: str, group: str | None = None) -> DataFrame:
-    """Store the rollup partitioned by day and the quarantine; return positions to commit.
+def backfill(messages: DataFrame, root: str, load: int = 0, group: str = DEFAULT_GROUP) -> DataFrame:
+    """Store the messages' rollup by day and their rejects below ``root``; return the positions to commit.
 
-    Days present in the input are replaced (dynamic partition overwrite), so a
-    rerun on the same input leaves the same rows.  The returned positions are
-    meant to be committed only after both writes have succeeded.
+    Every load has its own part of both tables, so running it again replaces
+    what it stored and touches no other.  A later load (1, 2, ...) adds only
+    messages that the loads before it have not seen, stragglers of old days
+    included.  When the positions are returned, all results are stored.
     """
-    outcomes = message_outcomes(messages, ["value"])
-    rollup = recharge_rollup(distinct_messages(facts_of(outcomes)))
-    (
-        rollup.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(f"{root}/rollup")
-    )
-    distinct_messages(rejects_of(outcomes)).write.mode("overwrite").parquet(f"{root}/quarantine")
-    return processed_positions(messages, group or "topup-monitor")
+    spark = messages.sparkSession
+    done = ranges_before(spark, f"{root}/positions", load)
+    outcomes = stored(monitor.classified_messages(unread(messages, done)), "classified_messages")
+    rollup = recharge_rollup(distinct_messages(facts_of(outcomes).select(*ROLLUP_INPUT)))
+    rollup.write.mode("overwrite").partitionBy("day").parquet(f"{root}/rollup/load={load}")
+    distinct_messages(rejects_of(outcomes)).write.mode("overwrite").parquet(f"{root}/quarantine/load={load}")
+    store_ranges(outcomes, done, f"{root}/positions", load)
+    return processed_positions(messages, group)
 
 
 BACKFILL_ROLLUP_SCHEMA = (
     "hour string, minute string, province_code string, total long, succ long, money decimal(28,2), "
-    "timer long, day string"
+    "timer long, load int, day string"
 )
 
 
 def stored_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The rollup of all loads below ``root``."""
     rows = spark.read.schema(BACKFILL_ROLLUP_SCHEMA).parquet(f"{root}/rollup")
-    return rows.select("day", "hour", "minute", "province_code", "total", "succ", "money", "timer")
+    return regroup(rows, ["day", "hour", "minute", "province_code"]).select(*ROLLUP_COLUMNS)
 
 
 def monitor_batch_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill the whole log into the day-partitioned rollup and the quarantine table."""
-    root = run_dir(spark, "monitor_batch_backfill")
+    """Backfill the whole log into the day-partitioned rollup and the quarantine table. A rerun replaces both."""
+    root = lasting_dir(spark, "monitor_batch_backfill", folder)
     backfill(TableFolder(spark, folder).notify_log(), root)
     return stored_backfill(spark, root)

@@ -37,11 +37,8 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-# Explicit parse schema: every member is read as text, numbers keep their digits.
-PARSE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in LOG_FIELDS]
-    + [T.StructField("_corrupt_record", T.StringType())]
-)
+# Explicit parse schema: every member is read as text.
+NOTIFICATION_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in LOG_FIELDS])
 
 FACT_COLUMNS = [
     "topic",

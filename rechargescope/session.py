@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,3 +61,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared checkpoint folder."""
     return f"{shared_dir(spark)}/rechargescope/{job}/{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """The folder in which ``job`` keeps what it makes of one tables folder, the same in every run."""
+    return f"{shared_dir(spark)}/rechargescope/{job}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def stored(rows: DataFrame, job: str) -> DataFrame:
+    """Write rows once to the cluster's shared folder and read them back from there.
+
+    Later steps then neither compute them again nor lose them with an executor.
+    """
+    path = run_dir(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -15,6 +15,8 @@ from rechargescope.streaming.changelog import read_batches, write_batch
 
 RANGES_SCHEMA = "topic string, kafka_partition int, first_offset long, next_offset long, updated_at timestamp"
 PARTITION = ["topic", "kafka_partition"]
+#: Offsets of one partition that a task merges at a time.
+STRETCH = 1_000_000
 
 
 def ranges_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
@@ -29,16 +31,24 @@ def unread(batch: DataFrame, done: DataFrame) -> DataFrame:
     return batch.join(done, same & inside, "left_anti")
 
 
-def store_ranges(batch: DataFrame, done: DataFrame, path: str, batch_id: int) -> None:
-    """Store the ranges of all batches up to this one: those before, merged with the batch's own offsets."""
-    own = batch.select(*PARTITION, F.col("kafka_offset").alias("first_offset"), (F.col("kafka_offset") + 1).alias("next_offset"))
-    parts = own.distinct().unionByName(done)
-    order = Window.partitionBy(*PARTITION).orderBy("first_offset", "next_offset")
+def merged(ranges: DataFrame, groups: list[str]) -> DataFrame:
+    """Ranges that touch or overlap within a group, as one."""
+    order = Window.partitionBy(*groups).orderBy("first_offset", "next_offset")
     reached = F.max("next_offset").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = parts.withColumn("opens", F.when(F.col("first_offset") <= reached, 0).otherwise(1))
-    islands = opened.withColumn("island", F.sum("opens").over(order)).groupBy(*PARTITION, "island").agg(
-        F.min("first_offset").alias("first_offset"), F.max("next_offset").alias("next_offset"))
-    write_batch(islands.drop("island"), path, batch_id)
+    opened = ranges.withColumn("opens", F.when(F.col("first_offset") <= reached, 0).otherwise(1))
+    return opened.withColumn("island", F.sum("opens").over(order)).groupBy(*groups, "island").agg(
+        F.min("first_offset").alias("first_offset"), F.max("next_offset").alias("next_offset")).drop("island")
+
+
+def store_ranges(batch: DataFrame, done: DataFrame, path: str, batch_id: int) -> None:
+    """Store the ranges of all batches up to this one: those before, merged with the batch's own offsets.
+
+    Offsets are merged in stretches first, so that no task gets all offsets of a partition.
+    """
+    own = batch.select(*PARTITION, F.col("kafka_offset").alias("first_offset"), (F.col("kafka_offset") + 1).alias("next_offset"),
+                       F.floor(F.col("kafka_offset") / STRETCH).alias("stretch")).distinct()
+    parts = merged(own, [*PARTITION, "stretch"]).drop("stretch").unionByName(done)
+    write_batch(merged(parts, PARTITION), path, batch_id)
 
 
 def next_offsets(spark: SparkSession, path: str) -> DataFrame:

@@ -192,7 +192,8 @@ def test_counter_merge_adds_and_refreshes_expiry(spark, golden_rollup):
     # A made-up counter dump: one existing counter, one money value with float noise, one foreign key.
     dump = spark.createDataFrame(
         [("A-20170412", "total", "10", 100), ("A-20170412", "money", "0.1000000001", 100),
-         ("sess:abc", "user", "not a number", None), ("C-201001010000", "succ", "4", 50)],
+         ("sess:abc", "user", "not a number", None), ("C-201001010000", "succ", "4", 50),
+         ("C-201001010000", "money", "0", 50), ("A-20100101", "money", "1000", 50), ("sess:abc", "money", "7", None)],
         "key string, field string, value string, ttl_s long",
     )
     store = {(r["key"], r["field"]): (r["value"], r["ttl_s"]) for r in
@@ -201,6 +202,8 @@ def test_counter_merge_adds_and_refreshes_expiry(spark, golden_rollup):
     assert store[("A-20170412", "money")] == ("7500.60", counters.KEY_TTL_SECONDS)
     assert store[("sess:abc", "user")] == ("not a number", None)
     assert store[("C-201001010000", "succ")] == ("4", 50)
+    assert store[("C-201001010000", "money")] == ("0.00", 50) and store[("A-20100101", "money")] == ("1000.00", 50)
+    assert store[("sess:abc", "money")] == ("7", None)
     assert store[("B-2017041204", "total")] == ("1", counters.KEY_TTL_SECONDS)
 
 
@@ -228,9 +231,20 @@ def test_request_routing(spark):
 
 def test_strict_json_objects(spark):
     # Made-up values: trailing text, NaN, a second object, and a valid object with surrounding whitespace.
-    values = ['{"serviceName":"a"} trailing', '{"chargefee":NaN}', '{"a":1}{"b":2}x', ' {"serviceName":"a"} \n']
+    values = ['{"serviceName":"a"} trailing', '{"chargefee":NaN}', '{"a":1}{"b":2}', ' {"serviceName":"a"} \n',
+              '{"a":1}}', '{"a":1},{"b":2}', '{"a":1}]', '"a"', "null", " ", None, '{"a":1},"b":{}', '{"chargefee":01}', "{}"]
     parsed = {r["kafka_offset"]: r["is_object"] for r in parse_log(messages(spark, values)).collect()}
-    assert parsed == {100: False, 101: False, 102: False, 103: True}
+    assert [o for o, is_object in sorted(parsed.items()) if is_object] == [103, 113]
+
+
+def test_numbers_keep_their_text(spark):
+    # Made-up fees; the last is a text that looks like a member with a number.
+    fees = ["4999.60", "1e3", "-0", "3000 ", '" 5.0"', "null", '"\\"chargefee\\": 1.50"']
+    values = [GOLDEN_LINES[0].replace('"1000"', fee) for fee in fees]
+    parsed = {r["kafka_offset"]: r["chargefee"] for r in parse_log(messages(spark, values)).collect()}
+    assert [parsed[100 + i] for i in range(7)] == ["4999.60", "1e3", "-0", "3000", " 5.0", None, '"chargefee": 1.50']
+    reasons = {r["kafka_offset"]: r["reason"] for r in rejected_records(messages(spark, values)).collect()}
+    assert reasons == {o: "bad_fee" for o in (101, 104, 105, 106)}
 
 
 def test_commit_positions_replace_insert_and_keep(spark):

@@ -221,6 +221,16 @@ def test_backfill_rerun_replaces_and_quarantines(spark, scratch):
     backfill(log, root)
     expected = recharge_rollup(recharge_facts(log))
     assert normalized(stored_backfill(spark, root).collect()) == normalized(expected.collect())
-    quarantine = spark.read.parquet(f"{root}/quarantine")
+    quarantine = spark.read.parquet(f"{root}/quarantine").drop("load")
     assert normalized(quarantine.collect()) == normalized(rejected_records(log).select(*quarantine.columns).collect())
     assert {(r["partitions"], r["offset"]) for r in positions.collect()} == {(0, 502)}
+
+
+def test_a_later_load_adds_only_unread_messages(spark, scratch):
+    from rechargescope.plans.stream_jobs import backfill, stored_backfill
+
+    log, root = golden_messages(spark), f"{scratch}/loads"
+    backfill(log.where("kafka_offset < 107"), root)
+    for _ in range(2):
+        backfill(log.where("kafka_offset >= 105"), root, load=1)
+    assert normalized(stored_backfill(spark, root).collect()) == normalized(recharge_rollup(recharge_facts(log)).collect())
