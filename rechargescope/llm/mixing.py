@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rechargescope.llm.shared import number_within
+from rechargescope.llm.shared import number_within, shuffled, stored, task_count
 
 BLOCK_ROWS = 64
 RESOLUTION = 1000
@@ -60,6 +60,18 @@ def slot_pattern(weights: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
     return slots.select("s.source", "s.units", nth.alias("nth"), "slot", "period")
 
 
+def placed(rows: DataFrame, pattern: DataFrame, block_rows: int) -> DataFrame:
+    """Add mix_slot and mix_position to rows that have _index, their number within their source."""
+    pattern = F.broadcast(pattern.select(*[F.col(c).alias(f"_{c}") for c in pattern.columns]))
+    units = F.broadcast(pattern.select(F.col("_source").alias("_of"), F.col("_units").alias("_n")).distinct())
+    rows = rows.join(units, rows["source"].eqNullSafe(F.col("_of")), "left")
+    block = F.floor(F.col("_index") / block_rows)
+    rows = rows.withColumn("_turn", F.floor(block / F.col("_n"))).withColumn("_within", F.pmod(block, F.col("_n")))
+    slot = F.col("_turn") * F.col("_period") + F.col("_slot")
+    rows = rows.join(pattern, rows["source"].eqNullSafe(F.col("_source")) & (F.col("_within") == F.col("_nth")), "left")
+    return rows.withColumn("mix_slot", slot).withColumn("mix_position", slot * block_rows + F.pmod("_index", F.lit(block_rows)))
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_rows: int = BLOCK_ROWS,
                 resolution: int = RESOLUTION) -> DataFrame:
     """All documents with mix_slot and mix_position, by which the mixed stream is ordered.
@@ -72,20 +84,35 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_rows: i
     is, no place in the stream.  No documents give no rows.
     """
     pattern = slot_pattern(damped_weights(docs) if weights is None else weights, resolution)
-    pattern = F.broadcast(pattern.select(*[F.col(c).alias(f"_{c}") for c in pattern.columns]))
-    units = F.broadcast(pattern.select(F.col("_source").alias("_of"), F.col("_units").alias("_n")).distinct())
-    rows = number_within(docs, ["source"], ["doc_id"], "_index")
-    rows = rows.join(units, rows["source"].eqNullSafe(F.col("_of")), "left")
-    block = F.floor(F.col("_index") / block_rows)
-    rows = rows.withColumn("_turn", F.floor(block / F.col("_n"))).withColumn("_within", F.pmod(block, F.col("_n")))
-    slot = F.col("_turn") * F.col("_period") + F.col("_slot")
-    placed = rows.join(pattern, rows["source"].eqNullSafe(F.col("_source")) & (F.col("_within") == F.col("_nth")), "left")
-    return placed.select(*[docs[c] for c in docs.columns], slot.alias("mix_slot"),
-                         (slot * block_rows + F.pmod("_index", F.lit(block_rows))).alias("mix_position"))
+    rows = placed(number_within(docs, ["source"], ["doc_id"], "_index"), pattern, block_rows)
+    return rows.select(*docs.columns, "mix_slot", "mix_position")
 
 
-def mixed_stream(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """The documents themselves in mixed order: partitions, and rows in them, follow the stream."""
-    mixed = mix_sources(docs, weights)
-    order = F.col("mix_position").asc_nulls_last()
-    return mixed.repartitionByRange(order).sortWithinPartitions(order).select(*docs.columns)
+def mixed_stream(docs: DataFrame, weights: DataFrame | None = None, block_rows: int = BLOCK_ROWS,
+                 resolution: int = RESOLUTION) -> DataFrame:
+    """The documents themselves in mixed order: partitions, and rows in them, follow the stream.
+
+    Texts are shuffled once.  The stream is cut into stretches, one for each
+    partition of the shuffle, and positions are first worked out for ids alone.
+    They tell at which hash and number a source enters each stretch, which is
+    all that a document needs to find its own.  Documents without a place in the
+    stream come last.
+    """
+    stretches = task_count(docs.sparkSession)
+    pattern = stored(slot_pattern(damped_weights(docs) if weights is None else weights, resolution), "mix_pattern")
+    ids = placed(number_within(docs.select("source", "doc_id"), ["source"], ["doc_id"], "_index"), pattern, block_rows)
+    ids = stored(ids.select("source", shuffled(["doc_id"]).alias("hash"), "_index", "mix_position"), "mix_positions")
+    length = ids.agg(F.max("mix_position")).first()[0] or 0
+    entries = ids.groupBy("source", "hash").agg(F.min("mix_position").alias("at"), F.min("_index").alias("index")).groupBy(
+        "source", F.floor(F.col("at") * stretches / (length + 1)).alias("stretch")).agg(
+        F.min("hash").alias("hash"), F.min("index").alias("index"))
+    entries = entries.groupBy(F.col("source").alias("_from")).agg(F.collect_list(F.struct("hash", "stretch", "index")).alias("_entries"))
+
+    own = shuffled(["doc_id"])
+    rows = docs.join(F.broadcast(entries), docs["source"].eqNullSafe(F.col("_from")), "left").withColumn(
+        "_entry", F.array_max(F.filter("_entries", lambda e: e["hash"] <= own))).drop("_from", "_entries")
+    rows = rows.withColumn("_stretch", F.coalesce("_entry.stretch", stretches + F.pmod(own, F.lit(stretches))))
+    rows = rows.repartitionByRange("_stretch")
+    nth = F.row_number().over(Window.partitionBy("_stretch", "source").orderBy(own, "doc_id"))
+    rows = placed(rows.withColumn("_index", F.col("_entry.index") + nth - 1), pattern, block_rows)
+    return rows.sortWithinPartitions("_stretch", "mix_position").select(*docs.columns)

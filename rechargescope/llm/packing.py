@@ -67,7 +67,7 @@ def pack(docs: DataFrame, length: Column | None = None, buckets: int = BUCKETS,
     ends = best_boundaries(tops, np.array([r["count"] for r in histogram]), buckets) if len(tops) else tops
     bounds = F.array(*[F.lit(int(x)) for x in ends]).cast("array<long>")
     bucket = F.array_min(F.filter(bounds, lambda b: b >= F.col("n_tokens")))
-    rows = number_within(rows.withColumn("bucket_tokens", bucket), ["bucket_tokens"], ["doc_id"], "_place")
+    rows = number_within(rows.withColumn("bucket_tokens", bucket), ["bucket_tokens"], ["doc_id"], "_place", few_groups=True)
     room = F.greatest(F.lit(1), F.floor(F.lit(tokens_per_batch) / F.col("bucket_tokens")))
     return rows.select(
         *[F.col(c) for c in docs.columns], "n_tokens", "bucket_tokens", F.floor(F.col("_place") / room).alias("batch"),

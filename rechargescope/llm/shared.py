@@ -7,7 +7,7 @@ import functools
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rechargescope.session import run_dir
+from rechargescope.session import stored
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,16 +15,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(rows: DataFrame, job: str) -> DataFrame:
-    """Write rows once to the cluster's shared folder and read them back from there.
-
-    Later steps then neither compute them again nor lose them with an executor.
-    """
-    path = run_dir(rows.sparkSession, job)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def task_count(spark: SparkSession) -> int:
     """Shuffle partitions that the session's owner chose for the size of the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -35,15 +25,22 @@ def same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
     return functools.reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"_{c}"]) for c in columns])
 
 
-def number_within(rows: DataFrame, groups: list[str], order: list[Column | str], into: str) -> DataFrame:
-    """Add ``into``: consecutive numbers from 0 within each group, in an order shuffled by ``order``.
+def shuffled(order: list[Column | str]) -> Column:
+    """A hash from 0 to 2^63 - 1, by which rows are ordered as if at random."""
+    return F.shiftrightunsigned(F.xxhash64(*order), 1)
+
+
+def number_within(rows: DataFrame, groups: list[str], order: list[Column | str], into: str, few_groups: bool = False) -> DataFrame:
+    """Add ``into``: consecutive numbers from 0 within each group, in the order of ``shuffled(order)``.
 
-    A group may hold most rows: each is cut by a hash of ``order`` into as many
+    A group may hold most rows: each is cut along that order into as many
     parts as the shuffle has partitions, parts are numbered on their own, and
-    the sums of the part sizes before each part are added.
+    the sums of the part sizes before each part are added.  When the caller
+    knows that there are ``few_groups``, the sizes are broadcast and each row
+    is shuffled once.
     """
     parts = task_count(rows.sparkSession)
-    rows = rows.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)).cast("int"))
+    rows = rows.withColumn("_part", F.shiftright(F.shiftright(shuffled(order), 32) * parts, 31).cast("int"))
     keys = [*groups, "_part"]
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = rows.groupBy(*keys).count().select(
@@ -51,6 +48,6 @@ def number_within(rows: DataFrame, groups: list[str], order: list[Column | str],
         F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"),
     )
     numbered = rows.withColumn(
-        into, F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64(*order, F.lit(1)), *order)).cast("long"))
-    joined = numbered.join(sizes, same(numbered, sizes, keys))
+        into, F.row_number().over(Window.partitionBy(*keys).orderBy(shuffled(order), *order)).cast("long"))
+    joined = numbered.join(F.broadcast(sizes) if few_groups else sizes, same(numbered, sizes, keys))
     return joined.withColumn(into, F.col(into) - 1 + F.col("_before")).drop(*[f"_{c}" for c in keys], "_part", "_before")

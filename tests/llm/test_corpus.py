@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from rechargescope.llm import embedding_links, exact_copies, fm_index, packing, shingle_links, suffix_arrays
+from rechargescope.llm import embedding_links, exact_copies, fm_index, mixing, packing, shingle_links, suffix_arrays
 
 WORDS = [f"w{i}" for i in range(60)]
 TEXTS = [" ".join(WORDS), None, "", " ".join(WORDS), " ".join(WORDS[:58]), "one two", " ".join(f"x{i}" for i in range(70))]
@@ -53,3 +53,39 @@ def test_embedding_links(spark):
 
 def test_length_buckets_waste_least():
     assert packing.best_boundaries(np.array([1, 2, 10, 11]), np.array([5, 5, 5, 5]), 2).tolist() == [2, 11]
+
+
+def test_sources_keep_their_share_within_a_block(spark):
+    sizes = {"a": 3000, "b": 900, None: 100}
+    docs = spark.createDataFrame([(i, s, f"text {i}") for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))], "doc_id long, source string, text string")
+    weights = spark.createDataFrame([("a", 6.0), ("b", 3.0), (None, 1.0)], "source string, weight double")
+    block = 10
+    slots = {}
+    rows = mixing.mix_sources(docs, weights, block_rows=block, resolution=10).collect()
+    for r in rows:
+        slots.setdefault(r["mix_slot"], set()).add(r["source"])
+    assert len(rows) == 4000 and all(len(s) == 1 for s in slots.values())
+    for end in range(1, 91):
+        for source, share in (("a", 0.6), ("b", 0.3), (None, 0.1)):
+            assert abs(sum(slots[i] == {source} for i in range(end)) - share * end) < 1
+
+    stream = mixing.mixed_stream(docs, weights, block_rows=block, resolution=10)
+    want = [r["doc_id"] for r in sorted(rows, key=lambda r: r["mix_position"])]
+    assert [r["doc_id"] for r in stream.collect()] == want and stream.columns == docs.columns
+
+
+def test_mixed_stream_keeps_every_row(spark):
+    # Repeated ids, and a source without a weight.
+    docs = spark.createDataFrame([(i % 50, "ab"[i % 2]) for i in range(200)] + [(7, "c"), (8, "c")], "doc_id long, source string")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "source string, weight double")
+    rows = [tuple(r) for r in mixing.mixed_stream(docs, weights).collect()]
+    assert sorted(rows) == sorted(tuple(r) for r in docs.collect()) and {s for _, s in rows[-2:]} == {"c"}
+    assert mixing.mixed_stream(docs.limit(0)).count() == 0
+
+
+def test_batches_hold_every_document_once(spark):
+    docs = spark.createDataFrame([(i, "x" * (i % 37)) for i in range(500)] + [(900, None)], "doc_id long, text string")
+    rows = packing.pack(docs, buckets=4, tokens_per_batch=100).collect()
+    places = {(r["bucket_tokens"], r["batch"], r["row_in_batch"]) for r in rows}
+    assert len(rows) == len(places) == 501 and all(r["padding"] >= 0 for r in rows)
+    assert all((r["row_in_batch"] + 1) * r["bucket_tokens"] <= 100 for r in rows)
