@@ -1,4 +1,4 @@
-"""Report jobs on a small made-up log whose answers are worked out by hand, in a session of another time zone."""
+"""Report jobs on a small made-up log whose answers are worked out by hand."""
 
 from __future__ import annotations
 
@@ -20,9 +20,7 @@ def folder(spark, tmp_path_factory):
     path = write_tables(spark, str(tmp_path_factory.mktemp("by_hand")), golden_messages(spark).unionByName(broken))
     saved = [("topup-notify", "topup-monitor", 0, 104), ("topup-notify", "other", 0, 3)]
     spark.createDataFrame(saved, "topic string, groupid string, partitions int, offset long").write.parquet(f"{path}/stream_offset.parquet")
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
-    yield path
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return path
 
 
 def rows(df):
@@ -73,6 +71,19 @@ def test_days(spark, folder):
     assert sorted(str(r[0]) for r in days.select(days[days.columns[0]].cast("string")).collect()) == ["2017-04-12 00:00:00", "2017-04-13 00:00:00"]
 
 
+@pytest.mark.parametrize("job", [
+    report_jobs.late_arrivals, stream_jobs.stream_totals_day,
+    lambda spark, folder: report_jobs.live_counters(spark, folder, dt.datetime(2017, 4, 13)),
+], ids=["late_arrivals", "stream_totals_day", "live_counters"])
+def test_the_zone_of_the_session_does_not_matter(spark, folder, job):
+    want = rows(job(spark, folder))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        assert want and rows(job(spark, folder)) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_positions(spark, folder):
     assert rows(report_jobs.restart_positions(spark, folder)) == [("topup-notify", 0, 104, 100, 201, 104)]
     assert rows(report_jobs.consumer_lag(spark, folder).select("groupid", "start", "pending")) == [("other", 100, 10), ("topup-monitor", 104, 6)]
