@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rechargescope.llm import exact_copies, mixing, packing, quality, shingle_links
 from rechargescope.llm.shared import read_table, stored
