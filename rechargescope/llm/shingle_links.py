@@ -52,13 +52,17 @@ def shingle_sets(column: pa.Array, n: int = WORDS) -> tuple[np.ndarray, np.ndarr
 
 
 def bitmaps(values: np.ndarray, first: np.ndarray) -> pa.Array:
-    """A bitmap per set, of two to four bits an entry: a power of two, 64 at least."""
+    """A bitmap per set, of two to four bits an entry: a power of two, 64 at least.
+
+    A bit says whether an odd number of entries fall on it.  Entries that two
+    sets have in common thus cancel out when their bitmaps are compared, and
+    each bit that differs stands for at least one entry of one set only.
+    """
     sizes = np.diff(first)
     width = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(2 * sizes, 1))).astype(np.int64))
     begin = np.cumsum(width) - width
-    bits = np.zeros(width.sum(), bool)
-    bits[np.repeat(begin, sizes) + (values & np.repeat(width - 1, sizes))] = True
-    return binary_pieces(np.packbits(bits, bitorder="little"), begin // 8, width // 8)
+    bits = np.bincount(np.repeat(begin, sizes) + (values & np.repeat(width - 1, sizes)), minlength=width.sum()) & 1
+    return binary_pieces(np.packbits(bits.astype(bool), bitorder="little"), begin // 8, width // 8)
 
 
 def may_link(size_a: np.ndarray, size_b: np.ndarray, apart: np.ndarray | int = 0, least: int = LEAST_PERCENT) -> np.ndarray:
@@ -85,7 +89,7 @@ class Bitmaps:
                     folded = maps.words[maps.first[index][:, None] + np.arange(w)]
                     # Sets of similar size differ by one doubling at most; the sizes rule out all others.
                     twice = widths > w
-                    folded[twice] |= maps.words[maps.first[index[twice]][:, None] + np.arange(w, 2 * w)]
+                    folded[twice] ^= maps.words[maps.first[index[twice]][:, None] + np.arange(w, 2 * w)]
                     sides.append(folded)
                 out[part] = np.bitwise_count(sides[0] ^ sides[1]).sum(axis=1)
         return out
