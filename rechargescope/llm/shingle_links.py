@@ -5,9 +5,9 @@ in any order that all documents follow; frequent shingles come last in it.
 Documents that share such a shingle and are of similar size form a tile.  In a
 tile, hashed bitmaps bound from above how many shingles two documents can have
 in common, and only pairs that pass have their sorted sets intersected.  A tile
-first compares its members with one of them, which joins groups of copies with
-as many comparisons as they have members; then only members that are still in
-different components are compared with each other.
+first compares its members with one of them and then with a few others, which
+joins groups of copies with a few comparisons a member; then only members that
+are still in different components are compared with each other.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rechargescope.llm.components import connected_components
@@ -28,6 +28,8 @@ WORDS = 5
 LEAST_PERCENT = 80
 #: Shingles that are counted as frequent at most; they only decide the order, so a missed one costs time and no result.
 FREQUENT = 1 << 19
+#: Members of a group that the others are compared with in the second round.
+LEADERS = 16
 _HASH = np.uint64((1 << 48) - 1)
 
 
@@ -189,13 +191,7 @@ def jaccard_groups(docs: DataFrame, n: int = WORDS, least: int = LEAST_PERCENT,
     shared = stored(shared_first_shingles(usable, n, least, most_frequent).join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), "shared_shingles")
     maps = classes.select("id", "bits")
 
-    # First round: all members of a tile against its first one, and against the first of all that share the shingle.
     band = F.floor(F.log(F.col("size").cast("double")) / float(np.log(100 / least)))
-    tiles = shared.select("key", "doc_id", "size", F.explode(F.array(band, F.lit(-1).cast("long"))).alias("band"))
-    leaders = tiles.groupBy("key", "band").agg(F.min(F.struct("doc_id", "size")).alias("leader"), F.count("*").alias("n")).where("n > 1")
-    stars = tiles.join(leaders, ["key", "band"]).where("doc_id <> leader.doc_id").where(
-        f"least(size, leader.size) * 100 >= {least} * greatest(size, leader.size)").select(
-        F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("leader.size").alias("size_a"), F.col("size").alias("size_b")).distinct()
 
     def pass_bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,16 +201,32 @@ def jaccard_groups(docs: DataFrame, n: int = WORDS, least: int = LEAST_PERCENT,
             rows = rows[may_link(a[rows], b[rows], apart, least)]
             yield batch.select(["a", "b"]).take(pa.array(rows))
 
-    close = stars.join(maps.toDF("a", "x"), "a").join(maps.toDF("b", "y"), "b").select("a", "b", "size_a", "size_b", "x", "y").mapInArrow(pass_bound, "a long, b long")
-    links = similar(stored(close, "close_pairs"), usable, n, least)
-    groups = connected_components(links)
-
-    # Second round: whoever shares a shingle but is in another component yet. Two alone have met in the first.
-    rows = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
-    crowded = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where(
-        "low <> high and n > 2").select("key")
+    def meet_leaders(rows: DataFrame, turn: Column) -> DataFrame:
+        """Links of all members of a tile, and of all that share its shingle, with the first of them in order of turn."""
+        tiles = rows.select("key", "doc_id", "size", "component", turn.alias("turn"), F.explode(F.array(band, F.lit(-1).cast("long"))).alias("band"))
+        leaders = tiles.groupBy("key", "band").agg(F.min(F.struct("turn", "doc_id", "size", "component")).alias("leader"), F.count("*").alias("n")).where("n > 1")
+        stars = tiles.join(leaders, ["key", "band"]).where("component <> leader.component").where(
+            f"least(size, leader.size) * 100 >= {least} * greatest(size, leader.size)").select(
+            F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("leader.size").alias("size_a"), F.col("size").alias("size_b")).distinct()
+        close = stars.join(maps.toDF("a", "x"), "a").join(maps.toDF("b", "y"), "b").select("a", "b", "size_a", "size_b", "x", "y").mapInArrow(pass_bound, "a long, b long")
+        return similar(stored(close, "close_pairs"), usable, n, least)
+
+    def still_open(groups: DataFrame) -> DataFrame:
+        """Whoever shares a shingle but is in another component yet. Two alone have met in the first round."""
+        rows = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
+        crowded = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where(
+            "low <> high and n > 2").select("key")
+        return rows.join(crowded, "key", "left_semi")
+
+    # First round: one leader for a group of copies. It may be the odd one out, so a second round tries some others.
+    links = meet_leaders(shared.withColumn("component", F.col("doc_id")), F.col("doc_id"))
+    rows = still_open(connected_components(links))
+    links = links.unionByName(meet_leaders(rows, F.xxhash64("doc_id", F.pmod("key", F.lit(LEADERS)))))
+
+    # Last round: all that are in different components still.
+    rows = still_open(connected_components(links))
     # Sets of similar size are in the same band or in neighbouring ones, so they meet in one of two tiles.
-    rows = rows.join(crowded, "key", "left_semi").withColumn("tile", F.explode(F.array(band, band + 1)))
+    rows = rows.withColumn("tile", F.explode(F.array(band, band + 1)))
     open_tiles = rows.groupBy("key", "tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key", "tile")
     rows = rows.join(open_tiles, ["key", "tile"], "left_semi").select("key", "doc_id", "size", "component").distinct()
     rows = rows.join(maps.toDF("doc_id", "bits"), "doc_id").select("key", "doc_id", "size", "component", "bits")
