@@ -212,3 +212,17 @@ def latency_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_volume_forecast(spark: SparkSession, folder: str, train_until: str | None = None) -> DataFrame:
     """Next-day hourly orders per province from the weekly and daily pattern of the log."""
     return forecast.hourly_volume_forecast(_rollup(TableFolder(spark, folder)), train_until)
+
+
+def province_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Money to settle per day and province, without paying for orders that were sent again."""
+    tables = TableFolder(spark, folder)
+    columns = [*MESSAGE_KEY, "day", "province_code", "request_id", "is_success", "fee"]
+    facts = recharge_facts(tables.notify_log(), keep=["kafka_ts"], columns=columns)
+    return analytics.province_settlement(facts, _names(tables))
+
+
+def province_volume_drops(spark: SparkSession, folder: str, min_expected: float = 20, ratio: float = 0.5) -> DataFrame:
+    """Hours in which a province's orders fall far below their usual number, or stop."""
+    tables = TableFolder(spark, folder)
+    return analytics.province_volume_drops(_rollup(tables), _names(tables), min_expected, ratio)

@@ -333,3 +333,35 @@ FROM writes wr JOIN alive a ON a.key = wr.key
 WHERE a.run_start IS NULL OR wr.kafka_ts >= a.run_start
 GROUP BY wr.key, wr.field, a.expires_at
 """
+
+PROVINCE_SETTLEMENT_SQL = FACTS_CTE + """
+, good AS (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY kafka_ts, topic, kafka_partition, kafka_offset) = 1 AS stands
+    FROM facts WHERE is_success
+)
+SELECT g.day, g.province_code, any_value(p.name) AS name, count(*)::BIGINT AS counted_succ,
+       sum(fee)::DECIMAL(28, 2) AS counted_money, count(*) FILTER (stands)::BIGINT AS orders,
+       coalesce(sum(fee) FILTER (stands), 0)::DECIMAL(28, 2) AS money,
+       coalesce(sum(fee) FILTER (NOT stands), 0)::DECIMAL(29, 2) AS excess_money
+FROM good g LEFT JOIN province_names p ON p.province_code = g.province_code
+GROUP BY g.day, g.province_code
+"""
+
+PROVINCE_VOLUME_DROPS_SQL = FACTS_CTE + """
+, hourly AS (
+    SELECT strptime(hour, '%Y%m%d%H') AS starts, province_code, sum(total) AS total FROM rollup GROUP BY hour, province_code
+),
+slots AS (
+    SELECT DISTINCT starts + to_days(k::INT) AS starts, province_code FROM hourly, range(1, 8) r(k)
+),
+usual AS (
+    SELECT s.starts, s.province_code, sum(h.total) / 7.0::DOUBLE AS expected
+    FROM slots s JOIN hourly h ON h.province_code = s.province_code AND h.starts < s.starts AND h.starts >= s.starts - INTERVAL 7 DAY
+        AND hour(h.starts) = hour(s.starts)
+    WHERE s.starts <= (SELECT max(starts) FROM hourly) GROUP BY s.starts, s.province_code
+)
+SELECT strftime(u.starts, '%Y%m%d%H') AS hour, u.province_code, p.name, coalesce(h.total, 0)::BIGINT AS total, expected,
+       expected >= 20 AND coalesce(h.total, 0) <= 0.5 * expected AS is_drop
+FROM usual u LEFT JOIN hourly h ON h.starts = u.starts AND h.province_code = u.province_code
+LEFT JOIN province_names p ON p.province_code = u.province_code
+"""

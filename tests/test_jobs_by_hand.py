@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from rechargescope.operators import positions
+from rechargescope.operators import analytics, positions
 from rechargescope.plans import batch, report_jobs, stream_jobs
 from rechargescope.sources.counter_store import CounterTable
 from tests.builders import GOLDEN_LINES, golden_messages, messages, write_tables
@@ -120,3 +120,17 @@ def test_a_watermark_drops_what_comes_too_late(spark, tmp_path):
         query = totals.start_watermarked_totals(read_archive_stream(spark, f"{tmp_path}/log"), f"{tmp_path}/out", f"{tmp_path}/state", "1 minute", "10 minutes")
         stream_jobs.run_to_end(query)
     assert totals.watermarked_totals(spark, f"{tmp_path}/out").agg({"total": "sum"}).first()[0] == 2
+
+
+def test_settlement_pays_a_resent_order_once(spark, folder):
+    settled = report_jobs.province_settlement(spark, folder).where("counted_succ > orders")
+    assert rows(settled.drop("name")) == [("20170412", "100", 3, Decimal("4000.50"), 2, Decimal("3000.50"), Decimal("1000.00"))]
+
+
+def test_volume_drops_cover_silent_hours(spark):
+    # Province 100 has 70 orders at 10 o'clock, 3 a day later, then none; province 200 keeps the log going.
+    rollup = spark.createDataFrame(
+        [("2017041210", "100", 70), ("2017041310", "100", 3), ("2017041411", "200", 1)], "hour string, province_code string, total long")
+    names = spark.createDataFrame([("100", "A")], "province_code string, name string")
+    assert rows(analytics.province_volume_drops(rollup, names, min_expected=10)) == [
+        ("2017041310", "100", "A", 3, 10.0, True), ("2017041410", "100", "A", 0, 73 / 7, True)]

@@ -53,6 +53,8 @@ CASES = [
     (report_jobs.live_counters, report_sql.LIVE_COUNTERS_SQL),
     (report_jobs.late_arrivals, report_sql.LATE_ARRIVALS_SQL),
     (report_jobs.arrival_throughput, report_sql.ARRIVAL_THROUGHPUT_SQL),
+    (report_jobs.province_settlement, report_sql.PROVINCE_SETTLEMENT_SQL),
+    (report_jobs.province_volume_drops, report_sql.PROVINCE_VOLUME_DROPS_SQL),
     (stream_jobs.monitor_batch_backfill, batch_sql.RECHARGE_ROLLUP_SQL),
 ]
 
