@@ -89,3 +89,32 @@ def test_batches_hold_every_document_once(spark):
     places = {(r["bucket_tokens"], r["batch"], r["row_in_batch"]) for r in rows}
     assert len(rows) == len(places) == 501 and all(r["padding"] >= 0 for r in rows)
     assert all((r["row_in_batch"] + 1) * r["bucket_tokens"] <= 100 for r in rows)
+
+
+def test_shingle_groups_equal_brute_force(spark):
+    """Texts around the threshold, made up from three originals by changing words, in groups of forty."""
+    random = np.random.default_rng(5)
+    originals = [[f"w{x}" for x in random.integers(0, 5000, 150)] for _ in range(3)]
+    texts = []
+    for i in range(120):
+        words = list(originals[i % 3])
+        for at in random.integers(0, 150, i % 5):
+            words[at] = f"x{random.integers(0, 10**9)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    component = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    found = shingle_links.jaccard_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(component))
+
+
+def test_bitmaps_never_differ_in_more_bits_than_entries():
+    random = np.random.default_rng(6)
+    sets = [np.unique(random.integers(0, 400, size)) for size in random.integers(200, 400, 50)]
+    maps = shingle_links.Bitmaps(shingle_links.bitmaps(np.concatenate(sets), np.cumsum([0, *map(len, sets)])))
+    i, j = np.triu_indices(len(sets), 1)
+    assert (maps.apart(i, maps, j) <= [len(np.setxor1d(sets[a], sets[b])) for a, b in zip(i, j, strict=True)]).all()
