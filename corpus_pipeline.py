@@ -25,13 +25,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in the order of a stream that mixes sources to their target weights."""
-    return mixing.mixed_stream(docs)
+    """All documents in the order of a stream that mixes sources to their target weights, numbered by mix_order."""
+    return mixing.mixed_stream(docs, order="mix_order")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their length bucket and batch."""
-    return packing.pack(docs)
+    """All documents with their length bucket and batch. Batches fill in mixed order."""
+    return packing.pack(docs, order="mix_order")
 
 
 STAGES = [

@@ -89,14 +89,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_rows: i
 
 
 def mixed_stream(docs: DataFrame, weights: DataFrame | None = None, block_rows: int = BLOCK_ROWS,
-                 resolution: int = RESOLUTION) -> DataFrame:
+                 resolution: int = RESOLUTION, order: str | None = None) -> DataFrame:
     """The documents themselves in mixed order: partitions, and rows in them, follow the stream.
 
     Texts are shuffled once.  The stream is cut into stretches, one for each
     partition of the shuffle, and positions are first worked out for ids alone.
     They tell at which hash and number a source enters each stretch, which is
     all that a document needs to find its own.  Documents without a place in the
-    stream come last.
+    stream come last.  ``order`` names a column to add, whose numbers ascend
+    along the stream, for steps that deal the rows anew.
     """
     stretches = task_count(docs.sparkSession)
     pattern = stored(slot_pattern(damped_weights(docs) if weights is None else weights, resolution), "mix_pattern")
@@ -115,4 +116,5 @@ def mixed_stream(docs: DataFrame, weights: DataFrame | None = None, block_rows:
     rows = rows.repartitionByRange("_stretch")
     nth = F.row_number().over(Window.partitionBy("_stretch", "source").orderBy(own, "doc_id"))
     rows = placed(rows.withColumn("_index", F.col("_entry.index") + nth - 1), pattern, block_rows)
-    return rows.sortWithinPartitions("_stretch", "mix_position").select(*docs.columns)
+    rows = rows.sortWithinPartitions("_stretch", "mix_position")
+    return rows.select(*docs.columns, *([] if order is None else [F.col("mix_position").alias(order)]))

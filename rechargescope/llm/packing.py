@@ -52,13 +52,15 @@ def best_boundaries(tops: np.ndarray, counts: np.ndarray, buckets: int) -> np.nd
 
 
 def pack(docs: DataFrame, length: Column | None = None, buckets: int = BUCKETS,
-         tokens_per_batch: int = TOKENS_PER_BATCH) -> DataFrame:
+         tokens_per_batch: int = TOKENS_PER_BATCH, order: str | None = None) -> DataFrame:
     """All documents with n_tokens, bucket_tokens (their padded length), batch, row_in_batch and padding.
 
     A batch (bucket_tokens, batch) holds as many documents of one bucket as
     the token budget allows.  Longer documents than the budget stay whole, each
     in a batch of its own.  Empty and null texts have length 0 and pad to the
-    smallest bucket.  The order within a bucket is shuffled by a hash of doc_id.
+    smallest bucket.  Documents fill the batches of a bucket in ascending order
+    of the column ``order`` (whole numbers from 0, nulls last), or without one
+    shuffled by a hash of doc_id.
     No documents give no rows.
     """
     rows = docs.withColumn("n_tokens", byte_tokens() if length is None else length)
@@ -67,7 +69,7 @@ def pack(docs: DataFrame, length: Column | None = None, buckets: int = BUCKETS,
     ends = best_boundaries(tops, np.array([r["count"] for r in histogram]), buckets) if len(tops) else tops
     bounds = F.array(*[F.lit(int(x)) for x in ends]).cast("array<long>")
     bucket = F.array_min(F.filter(bounds, lambda b: b >= F.col("n_tokens")))
-    rows = number_within(rows.withColumn("bucket_tokens", bucket), ["bucket_tokens"], ["doc_id"], "_place", few_groups=True)
+    rows = number_within(rows.withColumn("bucket_tokens", bucket), ["bucket_tokens"], ["doc_id"], "_place", few_groups=True, along=order)
     room = F.greatest(F.lit(1), F.floor(F.lit(tokens_per_batch) / F.col("bucket_tokens")))
     return rows.select(
         *[F.col(c) for c in docs.columns], "n_tokens", "bucket_tokens", F.floor(F.col("_place") / room).alias("batch"),

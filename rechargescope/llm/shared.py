@@ -30,9 +30,13 @@ def shuffled(order: list[Column | str]) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*order), 1)
 
 
-def number_within(rows: DataFrame, groups: list[str], order: list[Column | str], into: str, few_groups: bool = False) -> DataFrame:
+def number_within(rows: DataFrame, groups: list[str], order: list[Column | str], into: str, few_groups: bool = False,
+                  along: str | None = None) -> DataFrame:
     """Add ``into``: consecutive numbers from 0 within each group, in the order of ``shuffled(order)``.
 
+    ``along`` names a column of whole numbers from 0 that comes before that
+    order, nulls last.  Parts are even when its values are spread evenly.
+
     A group may hold most rows: each is cut along that order into as many
     parts as the shuffle has partitions, parts are numbered on their own, and
     the sums of the part sizes before each part are added.  When the caller
@@ -40,7 +44,12 @@ def number_within(rows: DataFrame, groups: list[str], order: list[Column | str],
     is shuffled once.
     """
     parts = task_count(rows.sparkSession)
-    rows = rows.withColumn("_part", F.shiftright(F.shiftright(shuffled(order), 32) * parts, 31).cast("int"))
+    part, by = F.shiftright(F.shiftright(shuffled(order), 32) * parts, 31).cast("int"), [shuffled(order), *order]
+    if along is not None:
+        length = (rows.agg(F.max(along)).first()[0] or 0) + 1
+        part = F.coalesce(F.floor(F.col(along) / length * parts).cast("int"), part + parts + 1)
+        by = [F.col(along).asc_nulls_last(), *by]
+    rows = rows.withColumn("_part", part)
     keys = [*groups, "_part"]
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = rows.groupBy(*keys).count().select(
@@ -48,6 +57,6 @@ def number_within(rows: DataFrame, groups: list[str], order: list[Column | str],
         F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"),
     )
     numbered = rows.withColumn(
-        into, F.row_number().over(Window.partitionBy(*keys).orderBy(shuffled(order), *order)).cast("long"))
+        into, F.row_number().over(Window.partitionBy(*keys).orderBy(*by)).cast("long"))
     joined = numbered.join(F.broadcast(sizes) if few_groups else sizes, same(numbered, sizes, keys))
     return joined.withColumn(into, F.col(into) - 1 + F.col("_before")).drop(*[f"_{c}" for c in keys], "_part", "_before")

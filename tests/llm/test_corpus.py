@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from rechargescope.llm import embedding_links, exact_copies, fm_index, mixing, packing, shingle_links, suffix_arrays
 
 WORDS = [f"w{i}" for i in range(60)]
@@ -91,6 +92,23 @@ def test_batches_hold_every_document_once(spark):
     assert all((r["row_in_batch"] + 1) * r["bucket_tokens"] <= 100 for r in rows)
 
 
+def test_batches_fill_in_the_order_of_the_mixed_stream(spark):
+    docs = spark.createDataFrame([(i, "b" if i % 10 else "a", "x" * (1 + i % 2)) for i in range(2000)], "doc_id long, source string, text string")
+    mixed = corpus_pipeline.mixed(spark, docs, "").cache()
+    rows = corpus_pipeline.packed(spark, mixed, "").collect()
+    stream = {r["doc_id"]: i for i, r in enumerate(mixed.collect())}
+    assert len(rows) == len(stream) == 2000
+    for tokens in (1, 2):
+        bucket = sorted((r["batch"], r["row_in_batch"], stream[r["doc_id"]]) for r in rows if r["bucket_tokens"] == tokens)
+        assert len(bucket) == 1000 and [at for _, _, at in bucket] == sorted(at for _, _, at in bucket)
+
+
+def test_batches_take_documents_without_an_order_last(spark):
+    docs = spark.createDataFrame([(i, "x", None if i % 3 else 1000 - i) for i in range(300)], "doc_id long, text string, place long")
+    rows = sorted(packing.pack(docs, tokens_per_batch=7, order="place").collect(), key=lambda r: (r["batch"], r["row_in_batch"]))
+    assert [r["doc_id"] for r in rows[:100]] == list(range(297, -1, -3)) and len({r["doc_id"] for r in rows}) == 300
+
+
 def test_shingle_groups_equal_brute_force(spark):
     """Texts around the threshold, made up from three originals by changing words, in groups of forty."""
     random = np.random.default_rng(5)
