@@ -1,12 +1,14 @@
 """Mix sources to target weights with the Pfair rules for sharing one processor.
 
-The stream is a row of slots, one block of documents in each.  A source with
-weight w may place its i-th block (from 0) no earlier than slot floor(i / w)
-and must have placed it before slot ceil((i + 1) / w).  Filling each slot with
-the released block of the earliest deadline keeps every source within one block
-of its share at every point of the stream.  The pattern repeats after as many
-slots as the integer weights add up to, so only one period is worked out; each
-document finds its slot from its number within its source.
+The stream is a row of slots, one block of documents in each.  A group of
+sources is halved until each source is alone, and two halves share their
+group's slots by the Pfair rules: a half with share w places its i-th block
+(from 0) no earlier than slot floor(i / w) and before slot ceil((i + 1) / w).
+For two halves the middle of that window is always free, so a block's slot
+follows from its number and the weights alone.  Each halving moves a source by
+half a block at most, and those of much larger groups hardly count: until one
+runs out, three sources stay within one block of their shares at every point of
+the stream, and more sources within about two.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from rechargescope.llm.shared import number_within, shuffled, stored, task_count
 
 BLOCK_ROWS = 64
-RESOLUTION = 1000
+RESOLUTION = 1 << 40
 
 
 def damped_weights(docs: DataFrame, power: float = 0.7) -> DataFrame:
@@ -25,51 +27,39 @@ def damped_weights(docs: DataFrame, power: float = 0.7) -> DataFrame:
     return docs.groupBy("source").agg(F.pow(F.count("*"), F.lit(power)).alias("weight"))
 
 
-def slot_pattern(weights: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
-    """One period of the schedule: source, units (its slots in a period), nth (from 0), slot and period.
+def halvings(weights: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
+    """source and steps: the groups that hold it, smallest first, each as own and whole units and whether it is the left half.
 
-    Weights become integers that add up to about ``resolution``; each source
-    gets one unit at least.  The work is that of one period times the number of
-    sources, whatever the size of the corpus.
+    Weights become integers that add up to about ``resolution``, by default so
+    many that rounding shifts no source by a block in 10^12 slots.  Sources lie
+    side by side on a line, as long as their units; its cells, halved again and
+    again, group them by their midpoints.
     """
     total = F.sum("weight").over(Window.partitionBy())
-    units = weights.select("source", F.greatest(F.lit(1), F.round(F.col("weight") / total * resolution)).cast("long").alias("units"))
-    plan = units.agg(F.sort_array(F.collect_list(F.struct("units", "source"))).alias("sources")).withColumn(
-        "period", F.aggregate("sources", F.lit(0).cast("long"), lambda n, s: n + s["units"]))
-
-    def earliest_deadline(taken: Column, slot: Column) -> Column:
-        """Index of the released block whose deadline comes first."""
-        released = F.filter(
-            F.transform(F.arrays_zip(F.col("sources.units").alias("units"), taken.alias("taken")), lambda s, i: F.struct(
-                F.ceil((s["taken"] + 1) * F.col("period") / s["units"]).alias("deadline"), i.alias("index"),
-                F.floor(s["taken"] * F.col("period") / s["units"]).alias("release"))),
-            lambda s: s["release"] <= slot)
-        return F.array_min(released)["index"]
-
-    def fill(state: Column, slot: Column) -> Column:
-        return F.transform(F.array(earliest_deadline(state["taken"], slot)), lambda chosen: F.struct(
-            F.transform(state["taken"], lambda n, i: n + F.when(i == chosen, 1).otherwise(0)).alias("taken"),
-            F.concat(state["order"], F.array(chosen)).alias("order")))[0]
-
-    start = F.struct(F.transform("sources", lambda s: F.lit(0).cast("long")).alias("taken"), F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("period") - 1), start, fill, lambda state: state["order"])
-    slots = plan.where("period > 0").select("sources", "period", order.alias("order")).select(
-        "sources", "period", F.posexplode("order").alias("slot", "index"))
-    slots = slots.select(F.col("sources")[F.col("index")].alias("s"), "period", F.col("slot").cast("long").alias("slot"))
-    nth = F.row_number().over(Window.partitionBy("s").orderBy("slot")).cast("long") - 1
-    return slots.select("s.source", "s.units", nth.alias("nth"), "slot", "period")
-
-
-def placed(rows: DataFrame, pattern: DataFrame, block_rows: int) -> DataFrame:
+    rows = weights.select("source", F.greatest(F.lit(1), F.round(F.col("weight") / total * resolution)).cast("long").alias("units"))
+    end = F.sum("units").over(Window.orderBy("units", "source").rowsBetween(Window.unboundedPreceding, 0))
+    rows = rows.select("source", "units", (2 * end - F.col("units")).alias("middle"))
+    levels = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(62))).alias("level"))
+    levels = levels.withColumn("cell", F.expr("shiftright(middle, level)"))
+    levels = levels.withColumn("own", F.sum("units").over(Window.partitionBy("level", "cell")))
+    paths = levels.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("level", "own", (F.col("cell") % 2 == 0).alias("left")))).alias("path"))
+    steps = F.transform(F.slice("path", 1, 62), lambda p, i: F.struct(p["own"].alias("own"), F.get("path", i + 1)["own"].alias("whole"), p["left"].alias("left")))
+    return paths.select("source", F.filter(steps, lambda p: p["own"] < p["whole"]).alias("steps"))
+
+
+def placed(rows: DataFrame, groups: DataFrame, block_rows: int) -> DataFrame:
     """Add mix_slot and mix_position to rows that have _index, their number within their source."""
-    pattern = F.broadcast(pattern.select(*[F.col(c).alias(f"_{c}") for c in pattern.columns]))
-    units = F.broadcast(pattern.select(F.col("_source").alias("_of"), F.col("_units").alias("_n")).distinct())
-    rows = rows.join(units, rows["source"].eqNullSafe(F.col("_of")), "left")
-    block = F.floor(F.col("_index") / block_rows)
-    rows = rows.withColumn("_turn", F.floor(block / F.col("_n"))).withColumn("_within", F.pmod(block, F.col("_n")))
-    slot = F.col("_turn") * F.col("_period") + F.col("_slot")
-    rows = rows.join(pattern, rows["source"].eqNullSafe(F.col("_source")) & (F.col("_within") == F.col("_nth")), "left")
-    return rows.withColumn("mix_slot", slot).withColumn("mix_position", slot * block_rows + F.pmod("_index", F.lit(block_rows)))
+    groups = F.broadcast(groups.select(F.col("source").alias("_source"), F.col("steps").alias("_steps")))
+    rows = rows.join(groups, rows["source"].eqNullSafe(F.col("_source")), "left")
+
+    def in_whole(nth: Column, step: Column) -> Column:
+        """Number within the whole group of the half's nth block: the middle of its window, where the left half goes first."""
+        ahead = (2 * nth + 1).cast("decimal(19,0)") * step["whole"].cast("decimal(18,0)") - F.when(step["left"], 1).otherwise(0)
+        return F.call_function("div", ahead, (2 * step["own"]).cast("decimal(19,0)"))
+
+    slot = F.aggregate("_steps", F.floor(F.col("_index") / block_rows).cast("long"), in_whole)
+    return rows.withColumn("mix_slot", slot).withColumn(
+        "mix_position", F.col("mix_slot") * block_rows + F.pmod("_index", F.lit(block_rows))).drop("_source", "_steps")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_rows: int = BLOCK_ROWS,
@@ -83,8 +73,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_rows: i
     Documents of sources without a weight have null slots and positions, that
     is, no place in the stream.  No documents give no rows.
     """
-    pattern = slot_pattern(damped_weights(docs) if weights is None else weights, resolution)
-    rows = placed(number_within(docs, ["source"], ["doc_id"], "_index"), pattern, block_rows)
+    groups = halvings(damped_weights(docs) if weights is None else weights, resolution)
+    rows = placed(number_within(docs, ["source"], ["doc_id"], "_index"), groups, block_rows)
     return rows.select(*docs.columns, "mix_slot", "mix_position")
 
 
@@ -100,8 +90,8 @@ def mixed_stream(docs: DataFrame, weights: DataFrame | None = None, block_rows:
     along the stream, for steps that deal the rows anew.
     """
     stretches = task_count(docs.sparkSession)
-    pattern = stored(slot_pattern(damped_weights(docs) if weights is None else weights, resolution), "mix_pattern")
-    ids = placed(number_within(docs.select("source", "doc_id"), ["source"], ["doc_id"], "_index"), pattern, block_rows)
+    groups = stored(halvings(damped_weights(docs) if weights is None else weights, resolution), "mix_groups")
+    ids = placed(number_within(docs.select("source", "doc_id"), ["source"], ["doc_id"], "_index"), groups, block_rows)
     ids = stored(ids.select("source", shuffled(["doc_id"]).alias("hash"), "_index", "mix_position"), "mix_positions")
     length = ids.agg(F.max("mix_position")).first()[0] or 0
     entries = ids.groupBy("source", "hash").agg(F.min("mix_position").alias("at"), F.min("_index").alias("index")).groupBy(
@@ -115,6 +105,6 @@ def mixed_stream(docs: DataFrame, weights: DataFrame | None = None, block_rows:
     rows = rows.withColumn("_stretch", F.coalesce("_entry.stretch", stretches + F.pmod(own, F.lit(stretches))))
     rows = rows.repartitionByRange("_stretch")
     nth = F.row_number().over(Window.partitionBy("_stretch", "source").orderBy(own, "doc_id"))
-    rows = placed(rows.withColumn("_index", F.col("_entry.index") + nth - 1), pattern, block_rows)
+    rows = placed(rows.withColumn("_index", F.col("_entry.index") + nth - 1), groups, block_rows)
     rows = rows.sortWithinPartitions("_stretch", "mix_position")
     return rows.select(*docs.columns, *([] if order is None else [F.col("mix_position").alias(order)]))

@@ -75,6 +75,26 @@ def test_sources_keep_their_share_within_a_block(spark):
     assert [r["doc_id"] for r in stream.collect()] == want and stream.columns == docs.columns
 
 
+def test_a_large_source_keeps_its_share_beside_many_small_ones(spark):
+    docs = spark.createDataFrame([(i, "big" if i < 2000 else f"small {i}") for i in range(3000)], "doc_id long, source string")
+    weights = spark.createDataFrame([("big", 0.9)] + [(f"small {i}", 0.0001) for i in range(2000, 3000)], "source string, weight double")
+    rows = mixing.mix_sources(docs, weights, block_rows=1).collect()
+    big = sorted(r["mix_slot"] for r in rows if r["source"] == "big")
+    assert len(big) == 2000 and len({r["mix_slot"] for r in rows}) == 3000
+    assert all(i - 1 < 0.9 * slot and 0.9 * (slot + 1) < i + 2 for i, slot in enumerate(big))
+
+
+def test_shares_do_not_drift_over_a_long_stream(spark):
+    shares = {"a": 0.12344, "b": 0.20046, "c": 0.30045, "d": 0.37565}
+    docs = spark.range(80_000).selectExpr("id AS doc_id", "substr('abcd', 1 + id % 4, 1) AS source")
+    weights = spark.createDataFrame(list(shares.items()), "source string, weight double")
+    stream = sorted((r["mix_slot"], r["source"]) for r in mixing.mix_sources(docs, weights, block_rows=1).collect())
+    placed = dict.fromkeys(shares, 0)
+    for end, (slot, source) in enumerate(stream[:50_000], 1):
+        placed[source] += 1
+        assert slot == end - 1 and all(abs(placed[s] - share * end) < 2 for s, share in shares.items())
+
+
 def test_mixed_stream_keeps_every_row(spark):
     # Repeated ids, and a source without a weight.
     docs = spark.createDataFrame([(i % 50, "ab"[i % 2]) for i in range(200)] + [(7, "c"), (8, "c")], "doc_id long, source string")
