@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rechargescope.llm import (
-    embedding_links, exact_copies, fm_index, merkle, mixing, packing, quality, shingle_links, suffix_arrays, url_rules, warc,
+    embedding_links, exact_copies, fm_index, mixing, packing, quality, shingle_links, suffix_arrays, toxicity, url_rules, warc,
 )
 from rechargescope.llm.shared import read_table
 
@@ -68,19 +67,6 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return suffix_arrays.remove_repeated_strings(read_table(spark, folder, "documents")).drop("kept")
 
 
-def witnessed_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """A hash tree over all documents, and whether each row still proves to be part of it.
-
-    To show that the proof works, one more character is claimed for a seventh
-    of all rows before they are checked.
-    """
-    docs = read_table(spark, folder, "documents")
-    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
-    claimed = [F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars") + 1, F.col("text")]
-    rows = merkle.manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], keep={"claimed": F.when(altered, merkle.leaf_digest(claimed))})
-    checked = merkle.fold(rows.withColumn("claimed", F.coalesce("claimed", "leaf")), "claimed")
-    text = {c: F.lower(F.hex(c)) for c in ("leaf", "subroot", "root", "folded_root")}
-    return checked.select(
-        "doc_id", text["leaf"].alias("leaf"), text["subroot"].alias("subroot"), text["root"].alias("root"),
-        F.sha2(F.lower(F.hex("witness")), 256).alias("proof_sha256"), text["folded_root"].alias("folded_root"),
-        (F.col("folded_root") == F.col("root")).alias("verified"))
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labelled ones."""
+    return toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
