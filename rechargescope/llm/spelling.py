@@ -26,36 +26,45 @@ GROUPS = ["e", "n", "t", "i", "a", "r", "s", "o", "hw", "du", "lv", "cy", "mgk",
 DEALT = 6
 #: Words of one branch that a task holds at most; a larger branch is cut into tiles.
 TILE_WORDS = 50_000
+#: Words that a twig of the trie holds before it branches.
+TWIG_WORDS = 16
 #: Distinct words that a task counts before it passes their counts on.
 COUNTED_WORDS = 500_000
 #: Larger letter counts are taken as this one, which leaves room for a surplus in a byte.
 MOST_LETTERS = 254
 
-WORD = re.compile("[A-Za-zÀ-ÿ]+")
-_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
+def runs_of_letters(least_length: int) -> re.Pattern:
+    """Matches whole runs of at least so many letters: A to Z in either case and U+00C0 to U+00FF."""
+    return re.compile(f"[A-Za-zÀ-ÿ]{{{least_length},}}+")
 
-def words_of(text: str) -> Iterable[str]:
-    """All runs of letters; those of a long text one by one, so that they are never all held."""
-    return WORD.findall(text) if len(text) < 1 << 20 else (found[0] for found in WORD.finditer(text))
+
+def lower(text: str) -> str:
+    """The text with A-Z in lower case and all else as it is."""
+    return text.encode().lower().decode()
+
+
+def words_of(text: str, word: re.Pattern) -> Iterable[str]:
+    """All matches; those of a long text one by one, so that they are never all held."""
+    return word.findall(text) if len(text) < 1 << 20 else (found[0] for found in word.finditer(text))
 
 
 def word_counts(docs: DataFrame, least_length: int = 1) -> DataFrame:
     """word and n over the whole texts, with A-Z lower-cased. Null texts have no words."""
+    word = runs_of_letters(least_length)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter[str] = Counter()
         for piece in slices(batches, "text"):
             for text in piece.column("text").to_pylist():
-                total.update(words_of(text or ""))
+                total.update(words_of(lower(text or ""), word))
             if len(total) > COUNTED_WORDS:
                 yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())], ["word", "n"])
                 total.clear()
         yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())], ["word", "n"])
 
-    lower = F.translate("word", "".join(map(chr, _LOWER)), "".join(map(chr, _LOWER.values()))).alias("word")
-    found = docs.select("text").mapInArrow(count, "word string, n long").where(F.length("word") >= least_length)
-    return found.groupBy(lower).agg(F.sum("n").alias("n"))
+    found = docs.select("text").mapInArrow(count, "word string, n long")
+    return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def letter_counts() -> Column:
@@ -86,28 +95,47 @@ def one_letter_apart(a: str, b: str) -> bool:
     """Whether the words differ by exactly one inserted, deleted or replaced letter."""
     if len(a) > len(b):
         a, b = b, a
-    same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
-    return a != b and (a[same:] == b[same + 1 :] or (len(a) == len(b) and a[same + 1 :] == b[same + 1 :]))
+    for i, letter in enumerate(a):
+        if letter != b[i]:
+            return a[i:] == b[i + 1 :] or (len(a) == len(b) and a[i + 1 :] == b[i + 1 :])
+    return len(b) == len(a) + 1
 
 
-def plant(trie: dict, counts: bytes, word: str) -> None:
-    for count in counts[:-1]:
-        trie = trie.setdefault(count, {})
-    trie.setdefault(counts[-1], []).append(word)
+def verified(counts: bytes, word: str, near: list[tuple[bytes, str]]) -> list[str]:
+    """Those of the words found that are one letter apart and come later, by letter counts first.
+
+    One letter changes only one half of a word, which rules out most.
+    """
+    half = (len(word) - 1) // 2
+    head, tail, own = word[:half], word[len(word) - half :], (counts, word)
+    return [other[1] for other in near
+            if (other[1].startswith(head) or other[1].endswith(tail)) and own < other and one_letter_apart(word, other[1])]
 
 
-def search(trie: dict, counts: bytes, spent: int, level: int = 0) -> Iterator[tuple[str, int]]:
-    """Words whose letter counts differ by no more than what is left to spend, depth first, and what was spent."""
+def plant(trie: dict, counts: bytes, word: str) -> None:
+    """Add a word to a trie of dicts by level. A branch stays a list until it has more than ``TWIG_WORDS`` words."""
+    level = DEALT
+    while level + 1 < len(counts):
+        below = trie.setdefault(counts[level], [])
+        if isinstance(below, list):
+            if len(below) < TWIG_WORDS:
+                break
+            trie[counts[level]], moved = {}, below
+            for other in moved:
+                trie[counts[level]].setdefault(other[0][level + 1], []).append(other)
+        trie, level = trie[counts[level]], level + 1
+    trie.setdefault(counts[level], []).append((counts, word))
+
+
+def search(trie: dict | list, counts: bytes, spent: int, level: int, found: list[tuple[bytes, str]]) -> None:
+    """Collect the twigs whose letter counts so far differ by no more than what is left to spend, depth first."""
+    if isinstance(trie, list):
+        found += trie
+        return
     for step in ((0, 1), (0, -1), (0,))[spent]:
         below = trie.get(counts[level] + step)
-        if below is None:
-            continue
-        now = spent + abs(step)
-        if level + 1 < len(counts):
-            yield from search(below, counts, now, level + 1)
-        else:
-            for word in below:
-                yield word, now
+        if below is not None:
+            search(below, counts, spent + abs(step), level + 1, found)
 
 
 def near_pairs(words: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
@@ -127,10 +155,11 @@ def near_pairs(words: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
                 if (branch, tile) != here:
                     here, trie = (branch, tile), {}
                 if spent < 0:
-                    plant(trie, counts[DEALT:], word)
+                    plant(trie, counts, word)
                     continue
-                # Words with equal counts find each other twice.
-                found += [(word, other) for other, now in search(trie, counts[DEALT:], spent) if (now or word < other) and one_letter_apart(word, other)]
+                near: list[tuple[bytes, str]] = []
+                search(trie, counts, spent, DEALT, near)
+                found += [(word, other) for other in verified(counts, word, near)]
             yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], pa.string()) for i in (0, 1)], ["a", "b"])
 
     together = planted.unionByName(seeking).repartition("branch", "tile").sortWithinPartitions("branch", "tile", "spent")
