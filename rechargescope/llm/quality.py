@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rechargescope.llm.shared import stored
+from rechargescope.llm.shared import in_small_batches, stored
 from rechargescope.llm.textarrays import LOWER, gram_hashes, slices, span_hashes, text_bytes, words
 
 #: Labelled rows that training may use at most, the ones with the smallest hash of their doc_id.
@@ -192,9 +192,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """The documents whose text scores ``least`` or more, with all their columns, in one pass after training.
 
-    Each text is scored where it is read, so no text is shuffled.
+    Each text is scored where it is read, so no text is shuffled.  Null and
+    empty texts are scored as texts of length 0, and without any usable label
+    every document stays.
     """
-    chosen = stored(training_labels(labels, training_rows), "training_labels")
+    docs, chosen = in_small_batches(docs), stored(training_labels(labels, training_rows), "training_labels")
     statistics = document_statistics(docs.join(F.broadcast(chosen), "doc_id", "left_semi"))
     forest = docs.sparkSession.sparkContext.broadcast(train(statistics, chosen))
 

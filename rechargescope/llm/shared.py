@@ -20,6 +20,12 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows. From now on the session hands 8 MB at a time to Python, so that many workers fit beside an executor's heap."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    return rows
+
+
 def same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
     """Join condition under which nulls are equal."""
     return functools.reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"_{c}"]) for c in columns])

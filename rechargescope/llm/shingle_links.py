@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rechargescope.llm.components import connected_components
-from rechargescope.llm.shared import stored
+from rechargescope.llm.shared import in_small_batches, stored
 from rechargescope.llm.shared_keys import binary_pieces, repeated_keys
 from rechargescope.llm.textarrays import LOWER, frequent_keys, gram_hashes, mix, ranges, slices, span_hashes, text_bytes, words
 
@@ -104,7 +104,7 @@ def frequent_shingles(docs: DataFrame, n: int, most: int) -> tuple[np.ndarray, n
         kept, waiting = (np.empty(0, np.int64), np.empty(0, np.int64)), []
         for piece in slices(batches, "text"):
             waiting.append(shingle_sets(piece.column("text"), n)[0])
-            if sum(map(len, waiting)) > 2 * most:
+            if sum(map(len, waiting)) > most:
                 kept, waiting = frequent_keys(kept, np.concatenate(waiting), most), []
         kept = frequent_keys(kept, np.concatenate([kept[0][:0], *waiting]), most)
         often = kept[1] > 1
@@ -183,6 +183,7 @@ def jaccard_groups(docs: DataFrame, n: int = WORDS, least: int = LEAST_PERCENT,
                 [piece.column("doc_id").cast(pa.int64()), pa.array(np.diff(first)), *[pa.array(np.diff(s[first]).view(np.int64)) for s in sums],
                  bitmaps(values, first)], ["doc_id", "size", "sum1", "sum2", "bits"])
 
+    docs = in_small_batches(docs)
     summary = stored(docs.select("doc_id", "text").mapInArrow(summarise, "doc_id long, size long, sum1 long, sum2 long, bits binary"), "shingle_summaries")
     equal = ["size", "sum1", "sum2"]
     classes = stored(summary.where("size > 0 and doc_id is not null").groupBy(*equal).agg(

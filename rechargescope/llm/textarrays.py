@@ -20,6 +20,8 @@ _GRAM_FACTORS = _RANDOM.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 3
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _POWERS: dict[str, np.ndarray] = {}
+#: Powers that a worker keeps at most; those for a longer text are worked out anew.
+_KEPT_POWERS = 1 << 21
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -32,7 +34,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces of about most_bytes of text, so that memory doesn't follow the batch size."""
     for batch in batches:
         if not batch.num_rows:
@@ -74,12 +76,14 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _powers(name: str, base: int, n: int) -> np.ndarray:
-    kept = _POWERS.get(name)
-    if kept is None or len(kept) < n:
-        kept = np.full(max(n, 1 << 16), base, dtype=np.uint64)
-        kept[0] = 1
-        _POWERS[name] = kept = np.cumprod(kept, dtype=np.uint64)
-    return kept[:n]
+    powers = _POWERS.get(name)
+    if powers is None or len(powers) < n:
+        powers = np.full(max(n, 1 << 16), base, dtype=np.uint64)
+        powers[0] = 1
+        np.cumprod(powers, out=powers)
+        if n <= _KEPT_POWERS:
+            _POWERS[name] = powers
+    return powers[:n]
 
 
 def sequence_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
