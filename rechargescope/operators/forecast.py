@@ -101,3 +101,49 @@ def hourly_volume_forecast(rollup: DataFrame, train_until: str | None = None, le
         (F.col("level") * weekday_factor * F.col("share")).alias("forecast_orders"),
     )
     return forecast
+
+
+def forecast_accuracy(rollup: DataFrame, level_days: int = 7, prior_orders: float = 100.0) -> DataFrame:
+    """What the model would have forecast for each past day, network-wide, beside the orders that came.
+
+    Each day but the first is forecast as by ``hourly_volume_forecast`` from the
+    days before it.  All of the model's inputs are sums over earlier days, so
+    windows over one dense table of days, hours and provinces give them for all
+    days at once.  Returns (hour, actual, forecast, error).
+    """
+    hourly = stored(regroup(rollup, ["day", "hour", "province_code"], ["total"]), "hourly_orders")
+    in_order = Window.orderBy("day")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    days = hourly.groupBy("day").agg(F.sum("total").alias("total")).withColumn("place", F.row_number().over(in_order)).withColumn(
+        "weekday", F.dayofweek(F.to_date("day", "yyyyMMdd")))
+    squares = F.col("total") * F.col("total").cast("double")
+    same_weekday = Window.partitionBy("weekday").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    mean_day = F.sum(squares).over(before) / F.sum("total").over(before)
+    mean_weekday = F.sum(squares).over(same_weekday) / F.sum("total").over(same_weekday)
+    days = stored(days.select("day", "place", F.coalesce(mean_weekday / mean_day, F.lit(1.0)).alias("weekday_factor")), "forecast_days")
+
+    # A row for each province, day and hour from the province's first day on, so that sums also reach days without its orders.
+    known = hourly.join(days.select("day", "place"), "day").select("province_code", "place", F.substring("hour", 9, 2).cast("int").alias("hod"), "total")
+    last_day = days.select(F.max("place")).scalar()
+    grid = known.groupBy("province_code").agg(F.min("place").alias("first")).withColumn("place", F.explode(F.sequence("first", last_day))).withColumn(
+        "hod", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)))).drop("first")
+    dense = known.unionByName(grid.withColumn("total", F.lit(0).cast("long"))).groupBy("province_code", "place", "hod").agg(F.sum("total").alias("total"))
+
+    def earlier(*keys: str) -> Window:
+        return Window.partitionBy(*keys).orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+
+    recent = Window.partitionBy("province_code").orderBy("place").rangeBetween(-level_days, -1)
+    learnt = dense.select(
+        "place", "hod", "total",
+        F.coalesce(F.sum("total").over(earlier("province_code", "hod")), F.lit(0)).alias("orders"),
+        F.coalesce(F.sum("total").over(earlier("province_code")), F.lit(0)).alias("province_orders"),
+        (F.coalesce(F.sum("total").over(recent), F.lit(0)) / F.least(F.col("place") - 1, F.lit(level_days))).alias("level"),
+    )
+    network = dense.groupBy("place", "hod").agg(F.sum("total").alias("hour_orders")).select(
+        "place", "hod", F.sum("hour_orders").over(earlier("hod")).alias("hour_before"), F.sum("hour_orders").over(earlier()).alias("all_before"))
+    share = (F.col("orders") + prior_orders * F.col("hour_before") / F.col("all_before")) / (F.col("province_orders") + prior_orders)
+    summed = learnt.join(network, ["place", "hod"]).where("place > 1").groupBy("place", "hod").agg(
+        F.sum("total").alias("actual"), F.sum(F.col("level") * share).alias("expected"))
+    forecast = (F.col("expected") * F.col("weekday_factor")).alias("forecast")
+    rows = summed.join(days, "place").select(F.concat("day", F.lpad(F.col("hod").cast("string"), 2, "0")).alias("hour"), "actual", forecast)
+    return rows.withColumn("error", F.col("forecast") - F.col("actual"))

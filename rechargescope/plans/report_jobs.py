@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rechargescope.operators import analytics, counters, forecast, positions, quality, reports
+from rechargescope.operators import analytics, counters, forecast, positions, quality, reports, served
 from rechargescope.operators.recharge import recharge_facts, rejected_records
 from rechargescope.operators.rollup import rollup_messages
 from rechargescope.plans.stream_jobs import backfill
@@ -53,6 +53,13 @@ def minute_chart_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.minute_chart_answers(tables.report_requests(), _rollup(tables))
 
 
+def report_as_served(spark: SparkSession, folder: str) -> DataFrame:
+    """What every dashboard request was shown at its time, beside the final figure."""
+    tables = TableFolder(spark, folder)
+    facts = recharge_facts(tables.notify_log(), keep=["kafka_ts"], columns=[*MESSAGE_KEY, "day", "minute", "is_success"])
+    return served.report_as_served(tables.report_requests(), stored(facts, "arrivals"))
+
+
 def trailing_minutes(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableFolder(spark, folder)
     return reports.trailing_minutes(tables.report_requests(), _rollup(tables))
@@ -214,6 +221,11 @@ def hourly_volume_forecast(spark: SparkSession, folder: str, train_until: str |
     return forecast.hourly_volume_forecast(_rollup(TableFolder(spark, folder)), train_until)
 
 
+def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Each past day's hourly forecast, made from the days before it, beside the orders that came."""
+    return forecast.forecast_accuracy(_rollup(TableFolder(spark, folder)))
+
+
 def province_settlement(spark: SparkSession, folder: str) -> DataFrame:
     """Money to settle per day and province, without paying for orders that were sent again."""
     tables = TableFolder(spark, folder)

@@ -10,10 +10,13 @@ returns the stored result as a batch DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rechargescope.operators.parse import distinct_messages
-from rechargescope.operators.positions import DEFAULT_GROUP, processed_positions
+from rechargescope.operators.positions import DEFAULT_GROUP, processed_positions, restart_positions, upsert_positions
 from rechargescope.operators.recharge import ROLLUP_INPUT, facts_of, rejects_of
 from rechargescope.operators.rollup import recharge_rollup, regroup
 from rechargescope.schema import ROLLUP_COLUMNS
@@ -47,13 +50,17 @@ def run_to_end(query) -> None:
 
 
 def run_monitor(spark: SparkSession, folder: str, job: str, export_counters: bool = False,
-                files_per_trigger: int = FILES_PER_TRIGGER) -> monitor.MonitorStore:
-    """Run the monitor on its 2-second trigger over the whole log; return where it stored its tables."""
-    base = run_dir(spark, job)
+                files_per_trigger: int = FILES_PER_TRIGGER, totals: Sequence[monitor.BatchTotals] = (),
+                base: str | None = None) -> monitor.MonitorStore:
+    """Run the monitor on its 2-second trigger over the whole log; return where it stored its tables.
+
+    They lie below ``base``, a fresh folder by default.  A monitor that has run there before goes on.
+    """
+    base = base or run_dir(spark, job)
     store = monitor.MonitorStore(f"{base}/store")
     query = monitor.start_monitor(
         _log_stream(spark, folder, files_per_trigger), store, f"{base}/checkpoint", trigger=monitor.DEFAULT_TRIGGER,
-        export_counters=export_counters,
+        export_counters=export_counters, totals=totals,
     )
     run_to_end(query)
     return store
@@ -80,10 +87,39 @@ def monitor_positions(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.stored_positions(spark, run_monitor(spark, folder, "monitor_positions"))
 
 
+def resume_monitor(spark: SparkSession, folder: str, group: str = DEFAULT_GROUP, base: str | None = None,
+                   files_per_trigger: int = FILES_PER_TRIGGER) -> monitor.MonitorStore:
+    """Go on where the consumer group stopped: read each partition from its saved position and add to the dumped counters.
+
+    Its new positions are below ``base`` with the other tables, written after each batch's results.
+    """
+    configure(spark)
+    tables, base = TableFolder(spark, folder), base or run_dir(spark, "monitor_resume")
+    starts = restart_positions(tables.notify_log(), tables.stream_offset(), group)
+    monitor.seed_store(monitor.MonitorStore(f"{base}/store"), starts, tables.counter_dump())
+    return run_monitor(spark, folder, "monitor_resume", export_counters=True, files_per_trigger=files_per_trigger, base=base)
+
+
+def monitor_resume(spark: SparkSession, folder: str, group: str = DEFAULT_GROUP) -> DataFrame:
+    """The whole counter store after a restarted monitor has added the group's unread messages to it."""
+    store = resume_monitor(spark, folder, group)
+    return CounterTable(spark, store.counters).current().select("key", "field", "value")
+
+
+def saved_positions(spark: SparkSession, folder: str, store: monitor.MonitorStore, group: str = DEFAULT_GROUP) -> DataFrame:
+    """The table of all groups' positions after the monitor's stored batches."""
+    own = monitor.stored_positions(spark, store).select(
+        "topic", F.lit(group).alias("groupid"), F.col("kafka_partition").alias("partitions"), F.col("next_offset").alias("offset"))
+    return upsert_positions(TableFolder(spark, folder).stream_offset(), own)
+
+
 def _totals(spark: SparkSession, folder: str, job: str, duration: str, slide: str | None = None,
-            by_province: bool = False, measures=totals.MEASURES) -> DataFrame:
-    stored = monitor.stored_rollup(spark, run_monitor(spark, folder, job))
-    return totals.window_totals(stored, duration, slide, by_province, list(measures))
+            by_province: bool = False, measures: Sequence[str] = tuple(totals.MEASURES)) -> DataFrame:
+    """Current totals of windows that every batch has brought up to date."""
+    base = run_dir(spark, job)
+    running = totals.WindowTotals(f"{base}/windows", duration, slide, by_province, tuple(measures))
+    run_monitor(spark, folder, job, totals=[running], base=base)
+    return running.current(spark)
 
 
 def stream_totals_minute(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,13 +19,23 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.withColumn("updated_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def write_batch_by_day(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's rows below their ``day`` and then ``batch_id``, so that readers of a few days open no others.
+
+    A replayed batch has rows of the same days and replaces each of them.
+    """
+    rows = df.withColumn("updated_at", F.current_timestamp()).withColumn("batch_id", F.lit(batch_id))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(path)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str, part: str = "") -> DataFrame:
     """All stored rows of a per-batch table; a table that no batch has written yet reads as empty.
 
-    ``schema`` is a DDL string that includes ``batch_id``.
+    ``schema`` is a DDL string that includes ``batch_id``.  ``part`` is a
+    pattern of folders below the table: only those are listed and read.
     """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{part}" if part else path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
