@@ -35,6 +35,10 @@ NUMERIC_MEMBER = (
     r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\n\r,}])"
 )
 
+# Few messages hold a number that the reader would write differently: one with a
+# fraction or an exponent, or minus zero.  Only these are searched for members.
+UNSTABLE_NUMBER = r":\s*+(?:-0|[-0-9]++[^,}\"\s])"
+
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message position: copies of a delivery share (topic, partition, offset).
@@ -62,7 +66,7 @@ def parse_fields(messages: DataFrame) -> DataFrame:
     parse runs map-side and only narrow columns need to travel afterwards.
     """
     before, after = ENVELOPE
-    quoted = F.regexp_replace("value", NUMERIC_MEMBER, '$1"$2"')
+    quoted = F.when(F.col("value").rlike(UNSTABLE_NUMBER), F.regexp_replace("value", NUMERIC_MEMBER, '$1"$2"')).otherwise(F.col("value"))
     parsed = F.from_json(F.concat(F.lit(before), quoted, F.lit(after)), ENVELOPE_SCHEMA, JSON_OPTIONS)
     with_json = messages.withColumn("_json", parsed)
     notification = F.get(F.col("_json.messages"), F.lit(0))

@@ -18,7 +18,7 @@ from rechargescope.operators.recharge import evaluate_once
 from rechargescope.operators.recharge import filter_recharge as filter_recharge_op
 from rechargescope.operators.recharge import recharge_facts as recharge_facts_op
 from rechargescope.operators.recharge import rejected_records as rejected_records_op
-from rechargescope.operators.rollup import rollup_messages
+from rechargescope.plans.stored_rollup import rollup
 from rechargescope.schema import MESSAGE_KEY
 from rechargescope.session import broadcast_if_small, stored
 from rechargescope.sources.tables import TableFolder
@@ -28,10 +28,6 @@ def facts(spark: SparkSession, folder: str) -> DataFrame:
     return recharge_facts_op(TableFolder(spark, folder).notify_log())
 
 
-def rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return rollup_messages(TableFolder(spark, folder).notify_log())
-
-
 def parse_log(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct messages with their six text fields and ``is_object``."""
     return parse_log_op(TableFolder(spark, folder).notify_log())

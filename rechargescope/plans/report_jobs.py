@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rechargescope.operators import analytics, counters, forecast, positions, quality, reports, served
 from rechargescope.operators.recharge import recharge_facts, rejected_records
-from rechargescope.operators.rollup import rollup_messages
+from rechargescope.plans.stored_rollup import rollup
 from rechargescope.plans.stream_jobs import backfill
 from rechargescope.schema import DEFAULT_TOPICS, MESSAGE_KEY
 from rechargescope.session import broadcast_if_small, run_dir, stored
@@ -19,7 +19,7 @@ from rechargescope.sources.tables import TableFolder
 
 
 def _rollup(tables: TableFolder) -> DataFrame:
-    return rollup_messages(tables.notify_log())
+    return rollup(tables.spark, tables.folder)
 
 
 def _names(tables: TableFolder) -> DataFrame:

@@ -24,8 +24,8 @@ from rechargescope.session import configure, lasting_dir, run_dir, stored
 from rechargescope.sources.counter_store import CounterTable
 from rechargescope.sources.messages import read_archive_stream
 from rechargescope.sources.tables import TableFolder
-from rechargescope.streaming import monitor, totals
-from rechargescope.streaming.positions import ranges_before, store_ranges, unread
+from rechargescope.streaming import monitor, positions, totals
+from rechargescope.streaming.positions import ranges_of_loads, store_ranges, unread
 
 LOG_FILE = "notify_log.parquet"
 FILES_PER_TRIGGER = 1000
@@ -156,10 +156,14 @@ def backfill(messages: DataFrame, root: str, load: int = 0, group: str = DEFAULT
     Every load has its own part of both tables, so running it again replaces
     what it stored and touches no other.  A later load (1, 2, ...) adds only
     messages that the loads before it have not seen, stragglers of old days
-    included.  When the positions are returned, all results are stored.
+    included.  A load with later ones cannot run again, since it would take
+    messages that these have counted.  When the positions are returned, all
+    results are stored.
     """
     spark = messages.sparkSession
-    done = ranges_before(spark, f"{root}/positions", load)
+    if (latest_load(spark, root) or 0) > load:
+        raise ValueError(f"load {load} has a later load and cannot run again")
+    done = ranges_of_loads(spark, f"{root}/positions", positions.latest_load(spark, f"{root}/positions", load))
     outcomes = stored(monitor.classified_messages(unread(messages, done)), "classified_messages")
     rollup = recharge_rollup(distinct_messages(facts_of(outcomes).select(*ROLLUP_INPUT)))
     rollup.write.mode("overwrite").partitionBy("day").parquet(f"{root}/rollup/load={load}")
@@ -168,6 +172,11 @@ def backfill(messages: DataFrame, root: str, load: int = 0, group: str = DEFAULT
     return processed_positions(messages, group)
 
 
+def latest_load(spark: SparkSession, root: str) -> int | None:
+    """Number of the latest finished load below ``root``."""
+    return positions.latest_load(spark, f"{root}/positions")
+
+
 BACKFILL_ROLLUP_SCHEMA = (
     "hour string, minute string, province_code string, total long, succ long, money decimal(28,2), "
     "timer long, load int, day string"

@@ -24,6 +24,18 @@ def ranges_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     return read_batches(spark, f"{path}/batch_id={batch_id - 1}", RANGES_SCHEMA).drop("updated_at")
 
 
+def latest_load(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Number of the latest load that has stored its ranges, of all or of those before one. Loads may skip numbers."""
+    stored = read_batches(spark, path, f"{RANGES_SCHEMA}, batch_id long")
+    earlier = stored if before is None else stored.where(F.col("batch_id") < before)
+    return earlier.agg(F.max("batch_id")).first()[0]
+
+
+def ranges_of_loads(spark: SparkSession, path: str, latest: int | None) -> DataFrame:
+    """Offset ranges that all loads up to ``latest`` have processed; none for None."""
+    return ranges_before(spark, path, -1 if latest is None else latest + 1)
+
+
 def unread(batch: DataFrame, done: DataFrame) -> DataFrame:
     """The batch's messages that lie in none of the processed ranges."""
     inside = (batch["kafka_offset"] >= done["first_offset"]) & (batch["kafka_offset"] < done["next_offset"])
