@@ -75,7 +75,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_rows: i
     """
     groups = halvings(damped_weights(docs) if weights is None else weights, resolution)
     rows = placed(number_within(docs, ["source"], ["doc_id"], "_index"), groups, block_rows)
-    return rows.select(*docs.columns, "mix_slot", "mix_position")
+    return rows.select(*[c for c in docs.columns if c.lower() not in ("mix_slot", "mix_position")], "mix_slot", "mix_position")
 
 
 def mixed_stream(docs: DataFrame, weights: DataFrame | None = None, block_rows: int = BLOCK_ROWS,
@@ -87,7 +87,8 @@ def mixed_stream(docs: DataFrame, weights: DataFrame | None = None, block_rows:
     They tell at which hash and number a source enters each stretch, which is
     all that a document needs to find its own.  Documents without a place in the
     stream come last.  ``order`` names a column to add, whose numbers ascend
-    along the stream, for steps that deal the rows anew.
+    along the stream, for steps that deal the rows anew; it replaces a column
+    of that name.
     """
     stretches = task_count(docs.sparkSession)
     groups = stored(halvings(damped_weights(docs) if weights is None else weights, resolution), "mix_groups")
@@ -107,4 +108,6 @@ def mixed_stream(docs: DataFrame, weights: DataFrame | None = None, block_rows:
     nth = F.row_number().over(Window.partitionBy("_stretch", "source").orderBy(own, "doc_id"))
     rows = placed(rows.withColumn("_index", F.col("_entry.index") + nth - 1), groups, block_rows)
     rows = rows.sortWithinPartitions("_stretch", "mix_position")
-    return rows.select(*docs.columns, *([] if order is None else [F.col("mix_position").alias(order)]))
+    if order is None:
+        return rows.select(*docs.columns)
+    return rows.select(*[c for c in docs.columns if c.lower() != order.lower()], F.col("mix_position").alias(order))

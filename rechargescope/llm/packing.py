@@ -61,16 +61,20 @@ def pack(docs: DataFrame, length: Column | None = None, buckets: int = BUCKETS,
     smallest bucket.  Documents fill the batches of a bucket in ascending order
     of the column ``order`` (whole numbers from 0, nulls last), or without one
     shuffled by a hash of doc_id.
-    No documents give no rows.
+    Boundaries are lengths of documents: the longest one of each of some 2,000
+    length ranges may be one.  Columns of the documents that are named like
+    these results are replaced.  No documents give no rows.
     """
     rows = docs.withColumn("n_tokens", byte_tokens() if length is None else length)
-    histogram = rows.groupBy(rounded_up(F.col("n_tokens")).alias("top")).count().orderBy("top").collect()
-    tops = np.array([r["top"] for r in histogram], dtype=np.int64)
+    histogram = rows.groupBy(rounded_up(F.col("n_tokens")).alias("bin")).agg(
+        F.count("*").alias("count"), F.greatest(F.lit(1), F.max("n_tokens")).alias("longest")).orderBy("bin").collect()
+    tops = np.array([r["longest"] for r in histogram], dtype=np.int64)
     ends = best_boundaries(tops, np.array([r["count"] for r in histogram]), buckets) if len(tops) else tops
     bounds = F.array(*[F.lit(int(x)) for x in ends]).cast("array<long>")
     bucket = F.array_min(F.filter(bounds, lambda b: b >= F.col("n_tokens")))
     rows = number_within(rows.withColumn("bucket_tokens", bucket), ["bucket_tokens"], ["doc_id"], "_place", few_groups=True, along=order)
     room = F.greatest(F.lit(1), F.floor(F.lit(tokens_per_batch) / F.col("bucket_tokens")))
+    made = {"n_tokens", "bucket_tokens", "batch", "row_in_batch", "padding"}
     return rows.select(
-        *[F.col(c) for c in docs.columns], "n_tokens", "bucket_tokens", F.floor(F.col("_place") / room).alias("batch"),
+        *[F.col(c) for c in docs.columns if c.lower() not in made], "n_tokens", "bucket_tokens", F.floor(F.col("_place") / room).alias("batch"),
         F.pmod("_place", room).alias("row_in_batch"), (F.col("bucket_tokens") - F.col("n_tokens")).alias("padding"))

@@ -137,7 +137,7 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[ArchiveFiles]:
         store, folder = fs.FileSystem.from_uri(self.path)
-        found = [x for x in store.get_file_info(fs.FileSelector(folder)) if x.path.endswith(".warc.gz")]
+        found = [x for x in store.get_file_info(fs.FileSelector(folder)) if x.path.endswith(".warc.gz") and x.size]
         out, room = [], 0
         for x in sorted(found, key=lambda x: -x.size):
             if x.size > room:
