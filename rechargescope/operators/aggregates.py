@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rechargescope.operators.rollup import regroup
+from rechargescope.operators.rollup import measure_sums, regroup
 
 GRAINS = ("day", "hour", "minute")
 
@@ -88,3 +88,21 @@ def province_overview(rollup: DataFrame, grain: str = "day") -> DataFrame:
         .withColumn("success_rate", _ratio("succ", "total"))
         .withColumn("avg_success_duration_ms", _ratio("timer", "succ"))
     )
+
+
+#: Reports that are renewed together: name, grain and whether they tell provinces apart.
+REPORTS = [("day", "day", False), ("hour", "hour", False), ("minute", "minute", False), ("province_day", "day", True), ("province_hour", "hour", True)]
+
+
+def all_reports(rollup: DataFrame) -> DataFrame:
+    """Every report's rows in one table, from one pass over a rollup that carries ``updated_at``.
+
+    ``province_code`` is empty in reports over all provinces.
+    """
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("report"), F.col(grain).alias("bucket"), (F.col("province_code") if by_province else F.lit("")).alias("province_code"))
+        for name, grain, by_province in REPORTS])).alias("row")
+    sums = rollup.select(rows, "total", "succ", "money", "timer", "updated_at").groupBy("row").agg(
+        *measure_sums(), F.max("updated_at").alias("updated_at"))
+    return with_kpis(sums).select("row.*", "total", "succ", (F.col("total") - F.col("succ")).alias("fail"), "money", "timer",
+                                  "success_rate", "avg_duration_ms", "updated_at")

@@ -37,14 +37,15 @@ def measure_sums(names: Sequence[str] = ("total", "succ", "money", "timer")) ->
     return out
 
 
-def recharge_rollup(facts: DataFrame) -> DataFrame:
+def recharge_rollup(facts: DataFrame, *more: Column) -> DataFrame:
     """Facts grouped by (minute, province_code); day and hour are prefixes of minute.
 
     A bucket holding only failures appears with zero succ, money and timer.
     The grouping keys have thousands of values per day, and partial
-    aggregation before the shuffle keeps a hot province cheap.
+    aggregation before the shuffle keeps a hot province cheap.  ``more`` are
+    further aggregates, whose columns follow.
     """
-    rolled = facts.groupBy("minute", "province_code").agg(*fact_measures())
+    rolled = facts.groupBy("minute", "province_code").agg(*fact_measures(), *more)
     return rolled.select(
         F.substring("minute", 1, 8).alias("day"),
         F.substring("minute", 1, 10).alias("hour"),
@@ -54,6 +55,7 @@ def recharge_rollup(facts: DataFrame) -> DataFrame:
         "succ",
         "money",
         "timer",
+        *rolled.columns[6:],
     )
 
 

@@ -238,3 +238,9 @@ def province_volume_drops(spark: SparkSession, folder: str, min_expected: float
     """Hours in which a province's orders fall far below their usual number, or stop."""
     tables = TableFolder(spark, folder)
     return analytics.province_volume_drops(_rollup(tables), _names(tables), min_expected, ratio)
+
+
+def province_outages(spark: SparkSession, folder: str, min_failures: int = 5) -> DataFrame:
+    """Stretches in which no order of a province succeeded, with their start and recovery."""
+    tables = TableFolder(spark, folder)
+    return analytics.province_outages(_rollup(tables), _names(tables), min_failures)

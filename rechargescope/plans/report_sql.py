@@ -299,9 +299,8 @@ SELECT topic, arrival_minute, sum(n)::BIGINT AS messages, max(n)::BIGINT AS busi
 FROM p GROUP BY ALL
 """
 
-LIVE_COUNTERS_SQL = FACTS_CTE + f"""
-, w AS (SELECT * FROM facts WHERE kafka_ts <= {AS_OF}),
-writes AS (
+# What the facts in w write to each counter.
+_COUNTER_WRITES = """writes AS (
     SELECT 'A-' || day AS key, kafka_ts, 'total' AS field, 1::DECIMAL(38, 2) AS amt FROM w
     UNION ALL SELECT 'A-' || day, kafka_ts, 'succ', is_success::INT FROM w
     UNION ALL SELECT 'A-' || day, kafka_ts, 'money', fee FROM w
@@ -311,7 +310,12 @@ writes AS (
     UNION ALL SELECT 'C-' || minute, kafka_ts, 'money', fee FROM w
     UNION ALL SELECT 'B-' || hour, kafka_ts, 'total', 1 FROM w
     UNION ALL SELECT 'B-' || hour, kafka_ts, 'succ', is_success::INT FROM w
-),
+)
+"""
+
+LIVE_COUNTERS_SQL = FACTS_CTE + f"""
+, w AS (SELECT * FROM facts WHERE kafka_ts <= {AS_OF}),
+""" + _COUNTER_WRITES + f""",
 key_writes AS (
     SELECT key, kafka_ts, lag(kafka_ts) OVER (PARTITION BY key ORDER BY kafka_ts) AS prev
     FROM (SELECT DISTINCT key, kafka_ts FROM writes)
@@ -365,3 +369,55 @@ SELECT strftime(u.starts, '%Y%m%d%H') AS hour, u.province_code, p.name, coalesce
 FROM usual u LEFT JOIN hourly h ON h.starts = u.starts AND h.province_code = u.province_code
 LEFT JOIN province_names p ON p.province_code = u.province_code
 """
+
+PROVINCE_OUTAGES_SQL = FACTS_CTE + """
+, successes AS (SELECT province_code, minute FROM rollup WHERE succ > 0),
+failed AS (
+    SELECT r.province_code, r.minute, r.total,
+           (SELECT min(s.minute) FROM successes s WHERE s.province_code = r.province_code AND s.minute > r.minute) AS recovered_minute
+    FROM rollup r WHERE r.succ = 0
+)
+SELECT f.province_code, p.name, min(f.minute) AS first_minute, max(f.minute) AS last_minute, f.recovered_minute, sum(f.total)::BIGINT AS failures
+FROM failed f LEFT JOIN province_names p ON p.province_code = f.province_code
+GROUP BY f.province_code, p.name, f.recovered_minute HAVING sum(f.total) >= 5
+"""
+
+REPORT_REFRESH_SQL = FACTS_CTE + """
+, reported AS (
+    SELECT 'day' AS report, day AS bucket, '' AS province, * FROM facts
+    UNION ALL SELECT 'hour', hour, '', * FROM facts
+    UNION ALL SELECT 'minute', minute, '', * FROM facts
+    UNION ALL SELECT 'province_day', day, province_code, * FROM facts
+    UNION ALL SELECT 'province_hour', hour, province_code, * FROM facts
+)
+SELECT report, bucket, province AS province_code, count(*)::BIGINT AS total, count(*) FILTER (is_success)::BIGINT AS succ,
+       count(*) FILTER (NOT is_success)::BIGINT AS fail, sum(fee)::DECIMAL(28, 2) AS money, sum(duration_ms)::BIGINT AS timer,
+       count(*) FILTER (is_success)::DOUBLE / count(*) AS success_rate, sum(duration_ms)::DOUBLE / count(*) AS avg_duration_ms,
+       max(kafka_ts) AS updated_at
+FROM reported GROUP BY report, bucket, province
+"""
+
+COUNTER_ARCHIVE_SQL = FACTS_CTE + ", w AS (SELECT * FROM facts)," + _COUNTER_WRITES + """
+, moments AS (
+    SELECT key, kafka_ts, epoch_us(kafka_ts) - epoch_us(lag(kafka_ts) OVER (PARTITION BY key ORDER BY kafka_ts)) >= 172800000000 AS restarts
+    FROM (SELECT DISTINCT key, kafka_ts FROM writes)
+),
+numbered AS (SELECT key, kafka_ts, count(*) FILTER (restarts) OVER (PARTITION BY key ORDER BY kafka_ts) AS run FROM moments),
+runs AS (SELECT key, min(kafka_ts) AS started_at, max(kafka_ts) + INTERVAL 48 HOUR AS expired_at FROM numbered GROUP BY key, run)
+SELECT wr.key, wr.field, r.started_at, r.expired_at,
+       CASE WHEN wr.field = 'money' AND NOT starts_with(wr.key, 'P-') THEN sum(wr.amt)::DECIMAL(28, 2)::VARCHAR
+            ELSE sum(wr.amt)::BIGINT::VARCHAR END AS value
+FROM writes wr JOIN runs r ON r.key = wr.key AND wr.kafka_ts >= r.started_at AND wr.kafka_ts < r.expired_at
+WHERE r.expired_at <= (SELECT max(kafka_ts) FROM notify_log)
+GROUP BY wr.key, wr.field, r.started_at, r.expired_at
+"""
+
+LOG_ARCHIVE_SQL = """
+WITH msgs AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts, value FROM notify_log),
+gaps AS (
+    SELECT *, kafka_offset - lag(kafka_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset) - 1 AS missing FROM msgs
+)
+SELECT kafka_ts::DATE AS arrival_day, topic, kafka_partition, count(*)::BIGINT AS messages, min(kafka_offset) AS first_offset,
+       max(kafka_offset) AS last_offset, coalesce(sum(strlen(value)), 0)::BIGINT AS value_bytes, coalesce(sum(missing), 0)::BIGINT AS missing_offsets
+FROM gaps GROUP BY kafka_ts::DATE, topic, kafka_partition
+"""

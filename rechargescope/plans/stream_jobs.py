@@ -25,6 +25,7 @@ from rechargescope.sources.counter_store import CounterTable
 from rechargescope.sources.messages import read_archive_stream
 from rechargescope.sources.tables import TableFolder
 from rechargescope.streaming import monitor, positions, totals
+from rechargescope.streaming.counter_archive import archived_counters, start_counter_archive
 from rechargescope.streaming.positions import ranges_of_loads, store_ranges, unread
 
 LOG_FILE = "notify_log.parquet"
@@ -147,6 +148,16 @@ def sliding_ten_minute_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def counter_archive(spark: SparkSession, folder: str, base: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Last values of the counters that expired while the log streamed in.
+
+    The archive lies below ``base``, a fresh folder by default.  A run that finds one there goes on with it.
+    """
+    base = base or run_dir(spark, "counter_archive")
+    run_to_end(start_counter_archive(_log_stream(spark, folder, files_per_trigger), f"{base}/store", f"{base}/checkpoint"))
+    return archived_counters(spark, f"{base}/store")
+
+
 # --- batch backfill ------------------------------------------------------------------
 
 
@@ -165,7 +176,8 @@ def backfill(messages: DataFrame, root: str, load: int = 0, group: str = DEFAULT
         raise ValueError(f"load {load} has a later load and cannot run again")
     done = ranges_of_loads(spark, f"{root}/positions", positions.latest_load(spark, f"{root}/positions", load))
     outcomes = stored(monitor.classified_messages(unread(messages, done)), "classified_messages")
-    rollup = recharge_rollup(distinct_messages(facts_of(outcomes).select(*ROLLUP_INPUT)))
+    facts = distinct_messages(facts_of(outcomes, ["kafka_ts"]).select(*ROLLUP_INPUT, "kafka_ts"))
+    rollup = recharge_rollup(facts, F.max("kafka_ts").alias("updated_at"))
     rollup.write.mode("overwrite").partitionBy("day").parquet(f"{root}/rollup/load={load}")
     distinct_messages(rejects_of(outcomes)).write.mode("overwrite").parquet(f"{root}/quarantine/load={load}")
     store_ranges(outcomes, done, f"{root}/positions", load)
@@ -179,14 +191,18 @@ def latest_load(spark: SparkSession, root: str) -> int | None:
 
 BACKFILL_ROLLUP_SCHEMA = (
     "hour string, minute string, province_code string, total long, succ long, money decimal(28,2), "
-    "timer long, load int, day string"
+    "timer long, updated_at timestamp, load int, day string"
 )
 
 
+def backfill_rows(spark: SparkSession, root: str) -> DataFrame:
+    """What each load below ``root`` added to each minute and province, and when its last message arrived."""
+    return spark.read.schema(BACKFILL_ROLLUP_SCHEMA).parquet(f"{root}/rollup")
+
+
 def stored_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The rollup of all loads below ``root``."""
-    rows = spark.read.schema(BACKFILL_ROLLUP_SCHEMA).parquet(f"{root}/rollup")
-    return regroup(rows, ["day", "hour", "minute", "province_code"]).select(*ROLLUP_COLUMNS)
+    return regroup(backfill_rows(spark, root), ["day", "hour", "minute", "province_code"]).select(*ROLLUP_COLUMNS)
 
 
 def monitor_batch_backfill(spark: SparkSession, folder: str) -> DataFrame:

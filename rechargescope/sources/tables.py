@@ -10,6 +10,7 @@ pruning and filter pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rechargescope.functions.timecodes import wall_clock
 from rechargescope.session import configure
@@ -39,6 +40,12 @@ class TableFolder:
             "topic", "kafka_partition", "kafka_offset", wall_clock(log["kafka_ts"]).alias("kafka_ts"), "value"
         )
 
+    def raw_messages(self) -> DataFrame:
+        """Messages as delivered, with their keys."""
+        return self.table("notify_log").select(
+            "topic", "kafka_partition", "kafka_offset", wall_clock(F.col("kafka_ts")).alias("kafka_ts"), "msg_key", "value"
+        )
+
     def province_names(self) -> DataFrame:
         return self.table("province_names").select("province_code", "name")
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from rechargescope.plans import batch, batch_sql, report_jobs, report_sql, stream_jobs
+from rechargescope.plans import batch, batch_sql, log_archive, report_jobs, report_sql, stored_rollup, stream_jobs
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -55,6 +55,10 @@ CASES = [
     (report_jobs.arrival_throughput, report_sql.ARRIVAL_THROUGHPUT_SQL),
     (report_jobs.province_settlement, report_sql.PROVINCE_SETTLEMENT_SQL),
     (report_jobs.province_volume_drops, report_sql.PROVINCE_VOLUME_DROPS_SQL),
+    (report_jobs.province_outages, report_sql.PROVINCE_OUTAGES_SQL),
+    (stored_rollup.report_refresh, report_sql.REPORT_REFRESH_SQL),
+    (stream_jobs.counter_archive, report_sql.COUNTER_ARCHIVE_SQL),
+    (log_archive.log_archive, report_sql.LOG_ARCHIVE_SQL),
     (stream_jobs.monitor_batch_backfill, batch_sql.RECHARGE_ROLLUP_SQL),
 ]
 
