@@ -2,7 +2,7 @@
 
 Every window of a fixed number of symbols has an anchor, its run of symbols with
 the smallest hash.  Equal windows have equal anchors, so a window whose anchor
-occurs once in the corpus is unique.  Windows in a row with one anchor form a
+occurs once in the corpus is unique.  Windows in a row with equal anchors form a
 stretch.  Stretches with repeated anchors are dealt out by anchor: whatever can
 match meets in one shard, and equal stretches are sent there once for all.
 """
@@ -21,6 +21,9 @@ from rechargescope.llm.shared import stored, task_count
 from rechargescope.llm.shared_keys import binary_pieces, repeated_keys
 from rechargescope.llm.textarrays import ranges, sequence_hashes, slices, sliding_min, text_bytes
 
+#: Longest stretch of periodic text, in multiples of a window.
+STRETCH_WINDOWS = 4
+
 
 @dataclass
 class Shard:
@@ -58,11 +61,22 @@ def stretches(symbols: np.ndarray, first: np.ndarray, window: int, anchor: int)
     starts = ranges(first[:-1], held)
     owner = np.repeat(np.arange(len(counts)), held)
     anchors = smallest[starts]
-    new = np.flatnonzero((np.diff(anchors, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
+    key, other = grams[anchors], np.diff(owner, prepend=-1) != 0
+    run = np.flatnonzero((np.diff(key, prepend=~key[:1]) != 0) | other)
+    # In periodic text the anchor moves on all the time but stays the same. The first move opens a stretch, so that its key
+    # counts as repeated, and then every few windows do.
+    size = np.diff(run, append=len(starts))
+    moved = np.flatnonzero(np.diff(anchors, prepend=anchors[:1]) != 0)
+    at_run = np.searchsorted(run, moved, side="right") - 1
+    inside = moved > run[at_run]
+    again, at = np.unique(at_run[inside], return_index=True)
+    opens = moved[inside][at]
+    pieces = -(-(run[again] + size[again] - opens) // (STRETCH_WINDOWS * window))
+    new = np.sort(np.concatenate([run, np.repeat(opens, pieces) + STRETCH_WINDOWS * window * ranges(np.zeros(len(pieces), np.int64), pieces)]))
     n = np.diff(new, append=len(starts))
     begin = starts[new]
     whole = sequence_hashes(symbols, begin, begin + n - 1 + window)
-    return grams[anchors[new]].view(np.int64), whole.view(np.int64), owner[new], begin - first[owner[new]], n
+    return key[new].view(np.int64), whole.view(np.int64), owner[new], begin - first[owner[new]], n
 
 
 def _groups(entries: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from rechargescope.llm import embedding_links, exact_copies, fm_index, mixing, packing, quality, suffix_arrays, url_rules, warc
+from rechargescope.llm import embedding_links, exact_copies, fm_index, mixing, packing, quality, repeats, suffix_arrays, url_rules, warc
 
 
 def sha(data):
@@ -83,6 +83,15 @@ def test_repeated_strings(docs):
     assert got == want
 
 
+def test_periodic_text_has_few_stretches():
+    """All windows keep their place, and text that repeats itself has a key that occurs more than once."""
+    for text, most in ((b" " * 20_000, 30), (b"abcdefg" * 3000, 30), (b"y" * 201, 2)):
+        symbols, _, _, first = suffix_arrays.read_bytes(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+        key, _, owner, start, windows = repeats.stretches(symbols, first, 200, 48)
+        assert 2 <= len(key) <= most and len(set(key)) == 1 and not owner.any()
+        assert start.tolist() == [0, *np.cumsum(windows)[:-1]] and windows.sum() == len(text) - 199
+
+
 def test_url_rules(spark):
     """Made-up rules and urls; of the rules that fit, the longest decides."""
     rules = [("com", "/", "allow"), ("a.com", "/x/", "block"), ("www.a.com", "/x/", "allow"), ("net", "/es", "block"), ("b.net", "/", "allow")]
