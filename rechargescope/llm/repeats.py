@@ -23,6 +23,8 @@ from rechargescope.llm.textarrays import ranges, sequence_hashes, slices, slidin
 
 #: Longest stretch of periodic text, in multiples of a window.
 STRETCH_WINDOWS = 4
+#: Symbols of one shard, about. A frequent anchor's may be larger, since all its stretches meet.
+SHARD_SYMBOLS = 1 << 19
 
 
 @dataclass
@@ -109,8 +111,11 @@ def repeated_spans(docs: DataFrame, units: Units, repeated: Callable[[Shard], np
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     found = stored(repeated_keys(docs, anchors, ["whole", "doc_id", "start", "windows"], _groups,
                                  ["doc_id", "start", "windows", "key", "copies", "leads"]), "stretches")
-    leading = found.where("leads = 1").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "key", "copies")).alias("runs"))
-    shards = 4 * task_count(docs.sparkSession)
+    leading = found.where("leads = 1")
+    # Shards become more as the corpus grows, not larger: an index takes more than twice as long for twice the text.
+    symbols = leading.agg(F.sum(F.col("windows") + (window - 1))).first()[0] or 0
+    shards = max(4 * task_count(docs.sparkSession), symbols // SHARD_SYMBOLS)
+    leading = leading.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "key", "copies")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):

@@ -1,8 +1,9 @@
 """Suffix arrays in numpy, and the removal of long byte strings that occur elsewhere in a corpus.
 
-A shard's suffix array comes from Larsson and Sadakane's refinement, common
-prefixes of neighbours from Kasai's rule.  A shard that outgrows its limit is
-cut into several suffix arrays, whose strings are merged by binary search.
+A shard's suffix array comes from Larsson and Sadakane's refinement, which stops
+at the length of a string: suffixes that still share a rank begin with equal
+strings.  A shard that outgrows its limit is cut into several suffix arrays,
+whose strings are merged by binary search.
 """
 
 from __future__ import annotations
@@ -24,19 +25,22 @@ ARRAY_BYTES = 2 << 20
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """All suffixes in order of their first ``depth`` symbols at least, and each suffix's rank (equal for equal prefixes).
+    """All suffixes in order of their first ``depth`` symbols, and each suffix's rank, equal where all of these are equal.
 
     Each round sorts the suffixes that still share a rank by the rank of what
-    follows the part compared so far, which doubles that part.
+    follows the part compared so far, which doubles that part.  The last round
+    looks back a little, so that it ends at ``depth``.
     """
     n = len(symbols)
     rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64)
-    bits, have = max(1, int(rank.max(initial=0)).bit_length() + 1), 1
-    while 2 * have * bits < 62 and have < depth:
-        # While codes are short, two ranks side by side are the next rank.
-        rank = ((rank + (have == 1)) << (have * bits)) | np.append(rank[have:] + (have == 1), np.zeros(min(have, n), np.int64))[:n]
-        have *= 2
-    order = np.argsort(rank, kind="stable")
+    rank, bits, have = rank + 1, int(rank.max(initial=0) + 1).bit_length(), 1
+    width = bits
+    while 2 * width < 63 and have < depth:
+        # While codes are short, two ranks side by side are the next rank. Nothing follows the end, which counts as 0.
+        step = min(have, depth - have)
+        rank = (rank << width) | np.append(rank[step:], np.zeros(min(step, n), np.int64))
+        have, width = have + step, 2 * width
+    order = np.argsort(rank)
     ordered = rank[order]
     new = np.diff(ordered, prepend=ordered[:1] - 1) != 0
     rank = np.empty(n, np.int64)
@@ -45,69 +49,31 @@ def suffix_order(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         shared = np.flatnonzero(~new | np.append(~new[1:], False))
         if not len(shared):
             break
-        part = order[shared]
-        following = np.where(part + have < n, rank[np.minimum(part + have, n - 1)] + 1, 0)
+        part, step = order[shared], min(have, depth - have)
+        following = np.where(part + step < n, rank[np.minimum(part + step, n - 1)] + 1, 0)
         key = rank[part] * (n + 1) + following
-        by = np.argsort(key, kind="stable")
+        by = np.argsort(key)
         order[shared], key = part[by], key[by]
         new[shared] = np.diff(key, prepend=key[:1] - 1) != 0
         rank[order[shared]] = shared[np.maximum.accumulate(np.where(new[shared], np.arange(len(shared)), 0))]
-        have *= 2
+        have += step
     return order, rank
 
 
-def common_prefixes(data: np.ndarray, first: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
-    """For each place of the order, the bytes (``most`` at most) that its suffix shares with the one before.
-
-    Kasai's rule: the next suffix of a text shares at most one byte less than
-    this one.  All texts go forward together, one position at a time.
-    """
-    n = len(data)
-    place = np.empty(n, np.int64)
-    place[order] = np.arange(n)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight = np.lib.stride_tricks.as_strided(padded, (n + 1, 8), (1, 1)).copy().view(np.uint64).ravel()
-    out, sizes = np.zeros(n, np.int64), np.diff(first)
-    longest = np.argsort(-sizes, kind="stable")
-    at, left, have = first[:-1][longest], sizes[longest], np.zeros(len(sizes), np.int64)
-    for step in range(int(sizes.max(initial=0))):
-        live = np.searchsorted(-left, -step)  # texts longer than step
-        at_now, have = at[:live] + step, np.maximum(have[:live] - 1, 0)
-        where = place[at_now]
-        before = order[where - 1]
-        growing = np.flatnonzero((where > 0) & (have < most))
-        while len(growing):
-            i, j = at_now[growing] + have[growing], before[growing] + have[growing]
-            inside = np.maximum(i, j) < n
-            differ = eight[np.minimum(i, n)] ^ eight[np.minimum(j, n)]
-            # The lowest set bit is in the first byte that differs.
-            equal = np.where(differ == 0, 8, np.bitwise_count((differ & (~differ + np.uint64(1))) - np.uint64(1)) // 8)
-            have[growing] += np.where(inside, np.minimum(equal, n - np.maximum(i, j)), 0)
-            growing = growing[(equal == 8) & inside & (have[growing] < most)]
-        out[where] = np.where(where > 0, np.minimum(have, most), 0)
-    return out
-
-
 class SortedStrings:
     """The distinct strings of ``size`` bytes at given places of some texts, in order, with how often each occurs."""
 
     def __init__(self, data: np.ndarray, first: np.ndarray, windows: np.ndarray, copies: np.ndarray, size: int):
         self.data, self.size = data, size
-        # Kasai's rule needs the order of whole suffixes, not only of their first bytes.
-        order, _ = suffix_order(data, len(data))
-        prefix = common_prefixes(data, first, order, size)
+        _, rank = suffix_order(data, size)
         starts = ranges(first[:-1], windows)
-        weight = np.zeros(len(data), np.int64)
-        weight[starts] = np.repeat(copies, windows)
-        # A string that runs into the next text is no string: its group counts only places with a weight.
-        group = np.cumsum(prefix < size) - 1
-        total = np.bincount(group, weight[order])
-        of = np.empty(len(data), np.int64)
-        of[order] = group
-        used = np.flatnonzero(total)
+        # Strings that run into the next text are no strings: only places in windows count.
+        rank = rank[starts]
+        total = np.bincount(rank, np.repeat(copies, windows), len(data))
+        used = total > 0
         self.total = total[used].astype(np.int64)
-        self.string = np.searchsorted(used, of[starts])
-        self.place = np.empty(len(used), np.int64)
+        self.string = (np.cumsum(used) - 1)[rank]
+        self.place = np.empty(len(self.total), np.int64)
         self.place[self.string] = starts
 
     def counts_of(self, other: SortedStrings) -> np.ndarray:

@@ -83,6 +83,31 @@ def test_repeated_strings(docs):
     assert got == want
 
 
+def test_strings_are_compared_up_to_their_length():
+    """Suffixes of a small alphabet share a rank exactly when their first symbols are equal."""
+    symbols = np.random.default_rng(3).integers(0, 2, 300)
+    for depth in (1, 3, 5, 12, 200):
+        order, rank = suffix_arrays.suffix_order(symbols, depth)
+        heads = [tuple(symbols[at : at + depth]) for at in range(len(symbols))]
+        assert [heads[at] for at in order] == sorted(heads)
+        assert rank.tolist() == [sorted(heads).index(h) for h in heads]
+
+
+def test_shards_do_not_grow_with_the_corpus(spark, monkeypatch):
+    """Made-up texts, each of which occurs twice with another end."""
+    letters = np.random.default_rng(4).integers(97, 123, (400, 600), dtype=np.uint8)
+    rows = [(i, letters[i // 2].tobytes().decode() + str(i)) for i in range(800)]
+
+    def search(shard):
+        if len(shard.data) > 30_000:
+            raise ValueError(f"a shard of {len(shard.data)} bytes")
+        return np.ones(shard.windows.sum(), bool)
+
+    monkeypatch.setattr(repeats, "SHARD_SYMBOLS", 1000)
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert repeats.repeated_spans(frame, repeats.Units(suffix_arrays.read_bytes, 200, 48), search, first_stays=False).count() == 800
+
+
 def test_periodic_text_has_few_stretches():
     """All windows keep their place, and text that repeats itself has a key that occurs more than once."""
     for text, most in ((b" " * 20_000, 30), (b"abcdefg" * 3000, 30), (b"y" * 201, 2)):
