@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rechargescope.llm.shared import stored, task_count
 from rechargescope.llm.shared_keys import binary_pieces, repeated_keys
-from rechargescope.llm.textarrays import ranges, sequence_hashes, slices, sliding_min, text_bytes
+from rechargescope.llm.textarrays import ranges, row_groups, sequence_hashes, slices, sliding_min, text_bytes
 
 #: Longest stretch of periodic text, in multiples of a window.
 STRETCH_WINDOWS = 4
@@ -130,7 +130,7 @@ def repeated_spans(docs: DataFrame, units: Units, repeated: Callable[[Shard], np
                  pa.array(start), pa.array(n), pa.array(copies), binary_pieces(data, low, high - low)], ["shard", "doc_id", "start", "windows", "copies", "data"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _by_shard(batches):
+        for table in row_groups(batches, "shard"):
             table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")]).combine_chunks()
             doc, start, n, copies = (table.column(c).to_numpy() for c in ("doc_id", "start", "windows", "copies"))
             hit = repeated(Shard(*text_bytes(pa.concat_arrays(table.column("data").chunks)), n, copies))
@@ -151,22 +151,6 @@ def repeated_spans(docs: DataFrame, units: Units, repeated: Callable[[Shard], np
     return indexed.unionByName(others).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
-def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each shard, from rows in order of shard."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        shard = batch.column("shard").to_numpy()
-        cuts = np.flatnonzero(np.diff(shard)) + 1
-        for low, high in zip([0, *cuts], [*cuts, len(shard)], strict=True):
-            if held and len(shard) and held[-1].column("shard")[0] != batch.column("shard")[int(low)]:
-                yield pa.Table.from_batches(held)
-                held = []
-            if high > low:
-                held.append(batch.slice(int(low), int(high - low)))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def covered(spans: pa.Array, first: np.ndarray) -> np.ndarray:
     """Whether each symbol lies in one of its text's spans. ``first``: each text's first symbol, with the end as last entry."""
     change = np.zeros(first[-1] + 1, np.int64)

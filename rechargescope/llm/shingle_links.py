@@ -6,23 +6,24 @@ Documents that share such a shingle and are of similar size form a tile.  In a
 tile, hashed bitmaps bound from above how many shingles two documents can have
 in common, and only pairs that pass have their sorted sets intersected.  A tile
 first compares its members with one of them and then with a few others, which
-joins groups of copies with a few comparisons a member; then only members that
-are still in different components are compared with each other.
+joins groups of copies with a few comparisons a member.  Members that are still
+in different components are then gathered into clusters, of all that the bitmaps
+can't tell apart, and each cluster compares its members' sets with each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rechargescope.llm.components import connected_components
+from rechargescope.llm.components import connected_components, link
 from rechargescope.llm.shared import in_small_batches, stored
 from rechargescope.llm.shared_keys import binary_pieces, repeated_keys
-from rechargescope.llm.textarrays import LOWER, frequent_keys, gram_hashes, mix, ranges, slices, span_hashes, text_bytes, words
+from rechargescope.llm.textarrays import LOWER, frequent_keys, gram_hashes, mix, ranges, row_groups, slices, span_hashes, text_bytes, words
 
 WORDS = 5
 LEAST_PERCENT = 80
@@ -139,30 +140,89 @@ def shared_first_shingles(docs: DataFrame, n: int, least: int, most_frequent: in
     return repeated_keys(docs.select("doc_id", "text"), first_ones, ["doc_id", "size"])
 
 
-def similar(pairs: DataFrame, docs: DataFrame, n: int, least: int) -> DataFrame:
-    """Those pairs (a, b) of documents whose whole sets are similar enough."""
+def whole_sets(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
+    """doc_id and entries, the whole set, of those documents that ``ids`` names."""
 
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
             values, first = shingle_sets(piece.column("text"), n)
             yield pa.RecordBatch.from_arrays([piece.column("doc_id").cast(pa.int64()), binary_pieces(values, first[:-1], np.diff(first))], ["doc_id", "entries"])
 
+    return stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(read, "doc_id long, entries binary"), "shingle_sets")
+
+
+def are_similar(x: np.ndarray, y: np.ndarray, least: int) -> bool:
+    """Whether two sets, each without repeats, have enough in common."""
+    both = np.sort(np.concatenate([x, y]), kind="stable")
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= least * (len(x) + len(y) - common)
+
+
+def similar(pairs: DataFrame, docs: DataFrame, n: int, least: int) -> DataFrame:
+    """Those pairs (a, b) of documents whose whole sets are similar enough."""
+
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                found.append(100 * common >= least * (len(x) + len(y) - common))
+            found = [are_similar(np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64), least)
+                     for x, y in zip(batch.column("x"), batch.column("y"), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(found, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(whole_sets, "doc_id long, entries binary"), "shingle_sets")
+    sets = whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), n)
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     return stored(both.select("a", "b", "x", "y").mapInArrow(intersect, "a long, b long"), "similar_pairs")
 
 
+def join_close(root: np.ndarray, key: np.ndarray, sizes: np.ndarray, component: np.ndarray, maps: Bitmaps, least: int,
+               judge: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> np.ndarray:
+    """Join rows of one key and different components whose bitmaps, and ``judge`` if given, let them be similar.
+
+    ``root`` has the smallest row that each is joined with, before and after.
+    Rows meet at distance 1, then 2 and so on, in order of their sizes; those
+    that are joined already aren't compared.
+    """
+    order, step = np.lexsort((sizes, key)), 0
+    here = np.arange(len(order))
+    while len(here):
+        step += 1
+        here = here[here + step < len(order)]
+        i, j = order[here], order[here + step]
+        near = (key[i] == key[j]) & may_link(sizes[i], sizes[j], 0, least)
+        here, i, j = here[near], i[near], j[near]
+        other = (component[i] != component[j]) & (root[i] != root[j])
+        i, j = i[other], j[other]
+        passed = may_link(sizes[i], sizes[j], maps.apart(i, maps, j), least)
+        i, j = i[passed], j[passed]
+        if judge is not None and len(i):
+            passed = judge(i, j)
+            i, j = i[passed], j[passed]
+        root = link(root, i, j)
+    return root
+
+
+def joined_ids(ids: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
+    """A pair (a, b) for each row that is joined with a smaller one."""
+    rows = np.flatnonzero(root != np.arange(len(root)))
+    return pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(ids[root[rows]])], ["a", "b"])
+
+
+def similar_in_clusters(members: DataFrame, least: int) -> DataFrame:
+    """Pairs (a, b) that connect all similar documents of each cluster, from rows (cluster, doc_id, component, entries)."""
+
+    def compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in row_groups(batches, "cluster"):
+            ids, component = table.column("doc_id").to_numpy(), table.column("component").to_numpy()
+            sets = [np.frombuffer(x.as_buffer(), np.int64) for x in table.column("entries")]
+            sizes = np.array([len(x) for x in sets])
+            maps = Bitmaps(bitmaps(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)])))
+            _, first, which = np.unique(component, return_index=True, return_inverse=True)
+            root = join_close(first[which], np.zeros(len(ids), np.int64), sizes, component, maps, least,
+                              lambda i, j, sets=sets: np.array([are_similar(sets[a], sets[b], least) for a, b in zip(i, j, strict=True)]))
+            yield joined_ids(ids, root)
+
+    rows = members.select("cluster", "doc_id", "component", "entries").repartition("cluster").sortWithinPartitions("cluster")
+    return stored(rows.mapInArrow(compare_sets, "a long, b long"), "similar_pairs")
+
+
 def jaccard_groups(docs: DataFrame, n: int = WORDS, least: int = LEAST_PERCENT, most_frequent: int = FREQUENT) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id.
 
@@ -232,32 +292,21 @@ def jaccard_groups(docs: DataFrame, n: int = WORDS, least: int = LEAST_PERCENT,
     rows = rows.join(open_tiles, ["key", "tile"], "left_semi").select("key", "doc_id", "size", "component").distinct()
     rows = rows.join(maps.toDF("doc_id", "bits"), "doc_id").select("key", "doc_id", "size", "component", "bits")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """All pairs of a shingle's documents at distance 1, then 2 and so on, in order of their sizes."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Join all documents of a shingle that may be similar. A document has one row at most, however many these are."""
         held = [b for b in batches if b.num_rows]
         if not held:
             return
         table = pa.Table.from_batches(held).combine_chunks()
         key, ids, sizes, component = (table.column(c).to_numpy() for c in ("key", "doc_id", "size", "component"))
-        maps, order = Bitmaps(table.column("bits").combine_chunks() if table.column("bits").num_chunks != 1 else table.column("bits").chunk(0)), np.lexsort((sizes, key))
-        here, step, found = np.arange(len(order)), 0, [np.empty((0, 2), np.int64)]
-        while len(here):
-            step += 1
-            here = here[here + step < len(order)]
-            i, j = order[here], order[here + step]
-            near = (key[i] == key[j]) & may_link(sizes[i], sizes[j], 0, least)
-            here, i, j = here[near], i[near], j[near]
-            other = component[i] != component[j]
-            i, j = i[other], j[other]
-            passed = may_link(sizes[i], sizes[j], maps.apart(i, maps, j), least)
-            found.append(np.sort(np.stack([ids[i[passed]], ids[j[passed]]], axis=1), axis=1))
-            if sum(map(len, found)) > 1 << 21 or not len(here):
-                pairs = np.unique(np.concatenate(found), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-                found = [pairs[:0]]
-
-    rest = stored(rows.repartition("key").mapInArrow(compare, "a long, b long").distinct(), "open_pairs")
-    groups = connected_components(links.unionByName(similar(rest, usable, n, least)))
+        maps = Bitmaps(table.column("bits").combine_chunks() if table.column("bits").num_chunks != 1 else table.column("bits").chunk(0))
+        yield joined_ids(ids, join_close(np.arange(len(ids)), key, sizes, component, maps, least))
+
+    # A document is in one cluster, so its set travels once for all its shingles.
+    clusters = connected_components(rows.repartition("key").mapInArrow(gather, "a long, b long"))
+    clusters = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct()).toDF("doc_id", "cluster")
+    members = clusters.join(rows.select("doc_id", "component").distinct(), "doc_id").join(whole_sets(usable, clusters.select("doc_id"), n), "doc_id")
+    groups = connected_components(links.unionByName(similar_in_clusters(members, least)))
 
     class_of = classes.join(groups, F.col("id") == F.col("node"), "left").select(*equal, F.coalesce("component", "id").alias("component"))
     return summary.select("doc_id", *equal).join(class_of, equal, "left").select(

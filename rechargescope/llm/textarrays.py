@@ -46,6 +46,22 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1 <
             yield batch.slice(int(start), int(stop - start))
 
 
+def row_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """The rows of each value of a column, from rows in order of it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        value = batch.column(column).to_numpy()
+        cuts = np.flatnonzero(np.diff(value)) + 1
+        for low, high in zip([0, *cuts], [*cuts, len(value)], strict=True):
+            if held and len(value) and held[-1].column(column)[0] != batch.column(column)[int(low)]:
+                yield pa.Table.from_batches(held)
+                held = []
+            if high > low:
+                held.append(batch.slice(int(low), int(high - low)))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts and where each begins (with the end as last entry). Null counts as empty."""
     column = pc.fill_null(column, b"" if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type) else "")

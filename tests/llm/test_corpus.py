@@ -150,6 +150,21 @@ def test_shingle_groups_equal_brute_force(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(component))
 
 
+def test_close_sets_are_joined_without_a_row_for_each_pair():
+    """Sets that lack a few entries of one key's common ones; those of the other key have nothing in common."""
+    random = np.random.default_rng(8)
+    sets = [np.sort(random.choice(1000, 950, replace=False)) for _ in range(150)] + [np.arange(950) + 1000 * i for i in range(1, 4)]
+    ids, sizes, key = np.arange(len(sets)) + 500, np.full(len(sets), 950), np.repeat([0, 1], [150, 3])
+    maps = shingle_links.Bitmaps(shingle_links.bitmaps(np.concatenate(sets), np.cumsum([0, *sizes])))
+
+    def judge(i, j):
+        return np.array([shingle_links.are_similar(sets[a], sets[b], 80) for a, b in zip(i, j, strict=True)])
+
+    root = shingle_links.join_close(np.arange(len(sets)), key, sizes, ids, maps, 80, judge)
+    pairs = shingle_links.joined_ids(ids, root)
+    assert pairs.column("a").to_pylist() == list(range(501, 650)) and set(pairs.column("b").to_pylist()) == {500}
+
+
 def test_bitmaps_never_differ_in_more_bits_than_entries():
     random = np.random.default_rng(6)
     sets = [np.unique(random.integers(0, 400, size)) for size in random.integers(200, 400, 50)]
